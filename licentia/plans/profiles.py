@@ -24,6 +24,7 @@ from licentia.functions import (
     state_code,
 )
 from licentia.operators.relational import count_by
+from licentia.sources.feeds import FEED_COLUMNS, TYPED_COLUMNS
 from licentia.plans.registry_sql import (
     PID_SQL,
     blank_sql,
@@ -295,28 +296,7 @@ def _duplicate_sql(table: str, columns: list[str]) -> str:
 
 
 # Raw feed columns in table order, with whether each is text.
-RAW_COLUMNS = {
-    "california": [(c, True) for c in (
-        "license_number", "license_number_part_b", "indiv_or_org", "license_type", "license_type_name",
-        "license_type_code", "license_status", "status_effective_date", "original_issue_date",
-        "original_isuue_date", "expiration_date", "first_name", "middle_name", "org_or_last_name",
-        "suffix", "degree", "school", "year_graduated", "city", "state", "zip_code", "zip", "county",
-        "country", "address_line_1", "address_line_2", "address_line1", "address_line2", "agency_name",
-        "speciality_code", "relationship_name", "relationship_name_part_b")] + [("delivery_id", False)],
-    "massachusetts": [(c, True) for c in (
-        "license_number", "license_type", "status", "issue_date", "expiration_date", "licensee_name",
-        "address", "drug_schedules", "revoked_date", "associated_records", "void_date", "certification",
-        "retirement_date", "aprn_supervision", "surrendered_date", "compliance_actions", "fines")]
-        + [("delivery_id", False)],
-    "washington": [("BirthYear", False)] + [(c, True) for c in (
-        "LastName", "LastIssueDate", "ActionTaken", "FirstIssueDate", "ExpirationDate", "Status",
-        "CredentialNumber", "CredentialType", "CEDueDate", "MiddleName", "FirstName")]
-        + [("delivery_id", False)],
-    "misc": [(c, True) for c in (
-        "license_expiration_date", "compact_status", "license_state", "type", "license_status",
-        "advanced_practice_license_recognition_information", "license_original_issue_date", "active",
-        "license", "name_on_license")] + [("delivery_id", False)],
-}
+RAW_COLUMNS = {feed: [(c, c not in TYPED_COLUMNS) for c in cols] for feed, cols in FEED_COLUMNS.items()}
 
 COLUMN_NULL_PROFILE_SQL = "\nunion all\n".join(_null_profile_sql(t, cols) for t, cols in RAW_COLUMNS.items())
 EXACT_DUPLICATE_ROWS_SQL = "\nunion all\n".join(

@@ -84,8 +84,9 @@ def stage_all(raw: dict[str, DataFrame], with_delivery: bool = False) -> dict[st
 
 
 def license_records(spark: SparkSession, source_dir: str, with_delivery: bool = False) -> DataFrame:
-    """all_licenses straight from a folder of raw feed tables."""
-    return all_licenses(stage_all(read_feeds(spark, source_dir), with_delivery), with_delivery)
+    """all_licenses straight from a folder of raw feed tables, one projection per feed."""
+    raw = read_feeds(spark, source_dir)
+    return union_all([stage(raw[f], feed_spec(f), with_delivery, ALL_LICENSES_SCHEMA) for f in FEEDS])
 
 
 # -- practitioners -------------------------------------------------------------

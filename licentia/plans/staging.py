@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from licentia.functions import first_present, full_name, state_license_id
 
@@ -179,20 +180,30 @@ def feed_spec(feed: str) -> FeedSpec:
     return SPEC_BUILDERS[feed]()
 
 
-def stage(raw: DataFrame, spec: FeedSpec, with_delivery: bool = False) -> DataFrame:
+def stage(raw: DataFrame, spec: FeedSpec, with_delivery: bool = False,
+          schema: T.StructType | None = None) -> DataFrame:
     """Conform one raw feed: filter, map columns, pass extras, add the per-feed key.
 
     With ``with_delivery`` the raw ``delivery_id`` is kept as a last column, so
-    that later steps can date each record by its delivery.
+    that later steps can date each record by its delivery. With ``schema``
+    the output is cut to exactly those columns in one projection (absent
+    ones become typed NULLs), which is how the feeds are aligned for their
+    union.
     """
     df = raw if spec.row_filter is None else raw.where(spec.row_filter)
-    cols = [expr.alias(name) for name, expr in spec.columns.items()]
-    cols += [expr.alias(name) for name, expr in spec.middle]
-    cols += [_c(src).alias(out) for out, src in spec.extras]
-    cols.append(state_license_id(*spec.key).alias("state_license_id"))
+    exprs = dict(spec.columns)
+    exprs.update(spec.middle)
+    exprs.update({out: _c(src) for out, src in spec.extras})
+    exprs["state_license_id"] = state_license_id(*spec.key)
     if with_delivery:
-        cols.append(F.col("delivery_id"))
-    return df.select(*cols)
+        exprs["delivery_id"] = F.col("delivery_id")
+    if schema is None:
+        return df.select(*[e.alias(n) for n, e in exprs.items()])
+    fields = list(schema.fields)
+    if with_delivery and "delivery_id" not in schema.fieldNames():
+        fields.append(T.StructField("delivery_id", T.LongType()))
+    return df.select(*[exprs.get(f.name, F.lit(None)).cast(f.dataType.simpleString()).alias(f.name)
+                       for f in fields])
 
 
 def excluded_rows(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip capturing the Python call site of every Column call; building a
+    # job's plan makes thousands of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

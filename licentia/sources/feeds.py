@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEEDS = ("california", "massachusetts", "washington", "misc")
 MANIFEST = "feed_deliveries"
@@ -17,11 +18,43 @@ MANIFEST = "feed_deliveries"
 # Columns that keep a non-text type; every other feed column is read as text.
 TYPED_COLUMNS = {"BirthYear": "int", "delivery_id": "bigint"}
 
-
-def _as_text(df: DataFrame) -> DataFrame:
-    return df.select(*[
-        F.col(f"`{name}`").cast(TYPED_COLUMNS.get(name, "string")).alias(name) for name in df.columns
-    ])
+# The columns each feed delivers, in delivered order.
+FEED_COLUMNS = {
+    "california": (
+        "license_number", "license_number_part_b", "indiv_or_org", "license_type", "license_type_name",
+        "license_type_code", "license_status", "status_effective_date", "original_issue_date",
+        "original_isuue_date", "expiration_date", "first_name", "middle_name", "org_or_last_name",
+        "suffix", "degree", "school", "year_graduated", "city", "state", "zip_code", "zip", "county",
+        "country", "address_line_1", "address_line_2", "address_line1", "address_line2", "agency_name",
+        "speciality_code", "relationship_name", "relationship_name_part_b", "delivery_id"),
+    "massachusetts": (
+        "license_number", "license_type", "status", "issue_date", "expiration_date", "licensee_name",
+        "address", "drug_schedules", "revoked_date", "associated_records", "void_date", "certification",
+        "retirement_date", "aprn_supervision", "surrendered_date", "compliance_actions", "fines",
+        "delivery_id"),
+    "washington": (
+        "BirthYear", "LastName", "LastIssueDate", "ActionTaken", "FirstIssueDate", "ExpirationDate",
+        "Status", "CredentialNumber", "CredentialType", "CEDueDate", "MiddleName", "FirstName",
+        "delivery_id"),
+    "misc": (
+        "license_expiration_date", "compact_status", "license_state", "type", "license_status",
+        "advanced_practice_license_recognition_information", "license_original_issue_date", "active",
+        "license", "name_on_license", "delivery_id"),
+}
+
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()), T.StructField("feed", T.StringType()),
+    T.StructField("file_name", T.StringType()), T.StructField("extract_date", T.DateType()),
+    T.StructField("received_at", T.TimestampNTZType()), T.StructField("declared_rows", T.LongType()),
+])
+
+
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType()}
+
+
+def feed_schema(feed: str) -> T.StructType:
+    """The schema a feed is read with: text, except the typed columns."""
+    return T.StructType([T.StructField(c, _TYPES[TYPED_COLUMNS.get(c, "string")]) for c in FEED_COLUMNS[feed]])
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -29,8 +62,13 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    """One raw feed from a folder of Parquet tables, columns bound by name."""
-    return _as_text(spark.read.parquet(table_path(source_dir, feed)))
+    """One raw feed from a folder of Parquet tables.
+
+    Parquet binds the declared columns by name, so the delivered column order
+    does not matter, and declaring the schema spares reading file footers
+    on the driver.
+    """
+    return spark.read.schema(feed_schema(feed)).parquet(table_path(source_dir, feed))
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -39,10 +77,7 @@ def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def read_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivery manifest: one row per delivered file."""
-    return spark.read.parquet(table_path(source_dir, MANIFEST)).select(
-        F.col("delivery_id").cast("bigint"), "feed", "file_name",
-        F.col("extract_date").cast("date"), "received_at", F.col("declared_rows").cast("bigint"),
-    )
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(source_dir, MANIFEST))
 
 
 def read_feed_csv(spark: SparkSession, path: str, typed: dict[str, str] | None = None) -> DataFrame:
