@@ -8,7 +8,9 @@ round sends every record's label to its keys and back, keeping the smallest:
     record label = min(label of its keys)         -- one aggregate by record
 
 Both are aggregates with map-side combining, so a key shared by a third of all
-records costs one partial row per task. Labels only decrease, and the loop
+records costs one partial row per task; the joins that hand labels across are
+shuffle joins, whose skewed partitions adaptive execution can split (the
+edges are deliberately not pinned to a fixed partitioning). Labels only decrease, and the loop
 ends when no label changes; the number of rounds grows with the longest
 chain of links, not with the data. The label table is checkpointed each
 round to keep the plan short; the checkpoint lives in the session's

@@ -53,60 +53,66 @@ def load_raw(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     return landed
 
 
-def _table_of_run(warehouse: Warehouse, name: str, run_id: str) -> DataFrame:
-    entry = warehouse._latest("table", name, run_id)
-    if entry is None:
-        raise LookupError(f"{name} was not published by run {run_id}")
-    return warehouse.spark.read.parquet(entry.path)
-
-
 def build_registry(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                    run_id: str | None = None, steps=BUILD_STEPS) -> DataFrame:
     """Run (or resume) the build and report each published relation's row count.
 
     ``steps`` limits the run to a prefix of the build, which is how a stopped
     build is represented; running again with the same ``run_id`` finishes it.
+    The commit log is read once, at the start.
     """
     run_id = run_id or uuid.uuid4().hex
-    done = warehouse.completed_steps(run_id)
+    done, paths = warehouse.run_entries(run_id)
     wanted = set(steps)
 
+    def table(name):
+        return spark.read.parquet(paths[name])
+
+    def publish(df, name, count=False):
+        out = warehouse.publish(df, name, run_id=run_id, count=count)
+        paths[name] = warehouse.last_path
+        return out
+
     def step(name, make):
         if name in done:
-            return None
+            return
         if name not in wanted:
             raise _Stopped(name)
-        make()
+        warehouse.begin_step()
+        try:
+            make()
+        except BaseException:
+            warehouse.abandon_step()
+            raise
         warehouse.record_step(run_id, name)
-        return None
+
+    def land():
+        for feed, df in read_feeds(spark, source_dir).items():
+            publish(df, f"{RAW_NAMESPACE}.{feed}")
+        publish(read_manifest(spark, source_dir), f"{RAW_NAMESPACE}.{MANIFEST}")
 
     try:
-        step("load_raw", lambda: load_raw(spark, source_dir, warehouse, run_id))
-        raw = {f: _table_of_run(warehouse, f"{RAW_NAMESPACE}.{f}", run_id) for f in FEEDS}
-        staged = stage_all(raw)
+        step("load_raw", land)
+        staged = stage_all({f: table(f"{RAW_NAMESPACE}.{f}") for f in FEEDS})
         for feed, df in staged.items():
             publish_view(df, f"stg_{feed}")
 
-        step("all_licenses", lambda: warehouse.publish(all_licenses(staged), PUBLISHED["all_licenses"],
-                                                       run_id=run_id))
-        records = publish_view(_table_of_run(warehouse, PUBLISHED["all_licenses"], run_id), "all_licenses")
+        step("all_licenses", lambda: publish(all_licenses(staged), PUBLISHED["all_licenses"], True))
+        records = publish_view(table(PUBLISHED["all_licenses"]), "all_licenses")
 
-        step("practitioner_rollup", lambda: warehouse.publish(
-            practitioner_rollup(records), PUBLISHED["all_practitioners"], run_id=run_id))
-        rollup = _table_of_run(warehouse, PUBLISHED["all_practitioners"], run_id)
+        step("practitioner_rollup", lambda: publish(practitioner_rollup(records),
+                                                    PUBLISHED["all_practitioners"], True))
+        rollup = table(PUBLISHED["all_practitioners"])
         people = publish_view(all_practitioners(rollup), "all_practitioners")
 
-        step("licenses", lambda: warehouse.publish(licenses_mart(records), PUBLISHED["licenses"],
-                                                   run_id=run_id))
-        step("practitioners", lambda: warehouse.publish(practitioners_mart(rollup),
-                                                        PUBLISHED["practitioners"], run_id=run_id))
-        licenses = publish_view(_table_of_run(warehouse, PUBLISHED["licenses"], run_id), "licenses")
-        practitioners = publish_view(_table_of_run(warehouse, PUBLISHED["practitioners"], run_id),
-                                     "practitioners")
+        step("licenses", lambda: publish(licenses_mart(records), PUBLISHED["licenses"], True))
+        step("practitioners", lambda: publish(practitioners_mart(rollup), PUBLISHED["practitioners"], True))
+        licenses = publish_view(table(PUBLISHED["licenses"]), "licenses")
+        practitioners = publish_view(table(PUBLISHED["practitioners"]), "practitioners")
 
-        step("data_tests", lambda: warehouse.publish(
+        step("data_tests", lambda: publish(
             quality.data_quality_report(quality.run_data_tests(licenses, practitioners, records, people)),
-            "quality.data_quality_report", run_id=run_id))
+            "quality.data_quality_report"))
     except _Stopped:
         pass
     return build_report(spark, warehouse, run_id)

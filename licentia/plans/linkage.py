@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from licentia.functions import canon, parse_date, practitioner_id
 from licentia.operators.components import connected_components
+from licentia.sources.warehouse import checkpoint_dir
 
 LINK_STATES = ("CA", "MA", "WA")
 
@@ -20,6 +21,11 @@ def name_key(full_name) -> F.Column:
 
 def link_keys(licenses: DataFrame) -> DataFrame:
     """(id, key) rows: a license is linked to every other license with one of its keys."""
+    return _keys_array(licenses).select("id", F.explode("keys").alias("key")).where(F.col("key").isNotNull())
+
+
+def _keys_array(licenses: DataFrame) -> DataFrame:
+    """Each license id with the array of its (possibly NULL) link keys."""
     digits = F.regexp_replace(F.coalesce("license_number", F.lit("")), "[^0-9]", "")
     number_key = F.when(
         F.col("license_state").isin(*LINK_STATES) & (digits != F.lit(""))
@@ -28,14 +34,19 @@ def link_keys(licenses: DataFrame) -> DataFrame:
     person = name_key("practitioner_full_name")
     person_key = F.when(F.col("birth_year").isNotNull() & (person != F.lit("")),
                         F.concat_ws("|", F.lit("p"), F.col("birth_year").cast("string"), person))
-    keys = licenses.select("id", F.explode(F.array(number_key, person_key)).alias("key"))
-    return keys.where(F.col("key").isNotNull())
+    return licenses.select("id", F.array(number_key, person_key).alias("keys"))
 
 
 def practitioner_record_linkage(licenses: DataFrame) -> DataFrame:
-    """Each license with the smallest license id of its linked group and the group's size."""
-    components = connected_components(licenses.select(F.col("id").alias("node")),
-                                      link_keys(licenses).withColumnRenamed("id", "node"))
+    """Each license with the smallest license id of its linked group and the group's size.
+
+    The license ids and their keys are checkpointed once, so the license
+    mart is computed a single time for both the nodes and the edges.
+    """
+    checkpoint_dir(licenses.sparkSession)
+    keyed = _keys_array(licenses).checkpoint()
+    edges = keyed.select(F.col("id").alias("node"), F.explode("keys").alias("key")).where(F.col("key").isNotNull())
+    components = connected_components(keyed.select(F.col("id").alias("node")), edges)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "component").select(
         F.col("node").alias("id"), F.col("component").alias("person_id"), "group_size")

@@ -65,6 +65,8 @@ class Warehouse:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self.last_path: str | None = None
+        self._pending: list[tuple] | None = None
 
     # -- commit log -------------------------------------------------------
     def log(self) -> DataFrame:
@@ -76,9 +78,23 @@ class Warehouse:
     def _append_log(self, kind: str, name: str, version: str, path: str | None,
                     run_id: str | None, row_count: int | None) -> None:
         row = (kind, name, version, path, run_id, row_count, datetime.now(timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+        if self._pending is not None:
+            self._pending.append(row)
+            return
+        self._write_log([row])
+
+    def _write_log(self, rows: list[tuple]) -> None:
+        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self.log_path))
 
+    def begin_step(self) -> None:
+        """Hold back log entries until ``record_step``, which commits them with the step."""
+        self._pending = []
+
+    def abandon_step(self) -> None:
+        """Drop the held entries of a failed step; its tables never become current."""
+        self._pending = None
+
     def _latest(self, kind: str, name: str, run_id: str | None = None):
         log = self.log().where((F.col("kind") == kind) & (F.col("name") == name))
         if run_id is not None:
@@ -88,18 +104,30 @@ class Warehouse:
 
     # -- tables -----------------------------------------------------------
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                run_id: str | None = None) -> DataFrame:
-        """Write ``df`` as a new version of table ``name`` and make it current."""
+                run_id: str | None = None, count: bool = False) -> DataFrame:
+        """Write ``df`` as a new version of table ``name`` and make it current.
+
+        With ``count`` the row count (read from the Parquet footers) is kept
+        in the log entry.
+        """
         version = new_version()
         path = f"{self.root}/{name.replace('.', '/')}/v={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.last_path = path
         published = self.spark.read.parquet(path)
-        self._append_log("table", name, version, path, run_id, published.count())
+        self._append_log("table", name, version, path, run_id, published.count() if count else None)
         return published
 
+    def run_entries(self, run_id: str) -> tuple[set[str], dict[str, str]]:
+        """Steps completed by a run and the latest table paths it published, in one read."""
+        rows = self.log().where(F.col("run_id") == run_id).orderBy("version").collect()
+        steps = {r.name for r in rows if r.kind == "step"}
+        paths = {r.name: r.path for r in rows if r.kind == "table"}
+        return steps, paths
+
     def location(self, name: str) -> str | None:
         entry = self._latest("table", name)
         return entry.path if entry else None
@@ -117,7 +145,10 @@ class Warehouse:
 
     # -- steps ------------------------------------------------------------
     def record_step(self, run_id: str, step: str) -> None:
-        self._append_log("step", step, new_version(), None, run_id, None)
+        """Mark a step complete; tables it published become current in the same log append."""
+        pending, self._pending = self._pending or [], None
+        row = ("step", step, new_version(), None, run_id, None, datetime.now(timezone.utc).replace(tzinfo=None))
+        self._write_log(pending + [row])
 
     def completed_steps(self, run_id: str) -> set[str]:
         rows = (self.log().where((F.col("kind") == "step") & (F.col("run_id") == run_id))
