@@ -66,8 +66,13 @@ def resent_deliveries(feeds: dict[str, DataFrame], manifest: DataFrame) -> DataF
     verdicts = []
     for feed, df in feeds.items():
         pairs = copies.where(F.col("feed") == F.lit(feed)).select("delivery_id", "original_delivery_id")
+        involved = (pairs.select("delivery_id")
+                    .union(pairs.select(F.col("original_delivery_id").alias("delivery_id"))).distinct())
+        # Only rows of re-sent deliveries and their originals are counted; the
+        # involved ids are one row per delivery, a small side.
+        rows = df.join(involved, "delivery_id", "left_semi")
         content = F.struct(*[F.col(f"`{c}`") for c in df.columns if c != "delivery_id"]).alias("content")
-        counted = df.groupBy("delivery_id", content).agg(F.count(F.lit(1)).alias("n"))
+        counted = rows.groupBy("delivery_id", content).agg(F.count(F.lit(1)).alias("n"))
         copy_side = counted.join(pairs, "delivery_id").select(
             "delivery_id", "content", F.col("n").alias("n_copy"))
         orig_side = (counted.withColumnRenamed("delivery_id", "original_delivery_id")
