@@ -135,7 +135,13 @@ def export_by_state(licenses: DataFrame, warehouse: Warehouse, name: str = "expo
     """Write the license mart as one folder per license state and report rows per folder.
 
     The export is published as a new version and becomes visible whole;
-    NULL states go to the default partition.
+    NULL states go to the default partition. Rows are first hash-partitioned
+    by state and a deterministic bucket of the id, so each state is written
+    by at most ``buckets`` tasks (bounded file counts) while a state holding
+    a large share of the licenses still spreads over many tasks.
     """
-    exported = warehouse.publish(licenses, name, partition_by=["license_state"])
+    buckets = int(licenses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64("id"), F.lit(buckets))
+    laid_out = licenses.repartition(buckets, "license_state", spread)
+    exported = warehouse.publish(laid_out, name, partition_by=["license_state"])
     return exported.groupBy("license_state").agg(F.count(F.lit(1)).alias("row_count"))
