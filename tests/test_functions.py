@@ -61,3 +61,11 @@ def test_parse_date_accepts_the_four_patterns_only(spark):
     got = one_column(spark, values, parse_date)
     day = date(2031, 1, 5)
     assert got == [day, day, day, day, None, None, None, None, None, None, None]
+
+
+def test_every_job_is_runnable_by_name():
+    from licentia.__main__ import available_jobs
+
+    names = available_jobs()
+    assert {"build_registry", "licenses_mart", "license_counts_by_state", "practitioner_record_linkage"} <= set(names)
+    assert "registry_warehouse" not in names
