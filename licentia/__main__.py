@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from licentia import jobs
 from licentia.session import build_session
 
@@ -19,7 +21,8 @@ from licentia.session import build_session
 def available_jobs() -> dict:
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if fn.__module__ == jobs.__name__ and not name.startswith("_")
-            and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]}
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+            and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)}
 
 
 def main(argv=None) -> None:
