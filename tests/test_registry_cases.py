@@ -132,3 +132,23 @@ def test_record_count_invariants(spark, data_root):
     mart = registry.licenses_mart(records)
     again = registry.licenses_mart(records.repartition(5))
     assert sorted(map(tuple, mart.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_fused_practitioner_mart_equals_its_join_form(spark, data_root):
+    from licentia.functions import canon, distinct_list, license_status
+    from licentia.operators.relational import enrich
+    from licentia.plans.registry import license_records
+
+    records = registry.with_practitioner_id(license_records(spark, f"{data_root}/sf0.001"))
+    lists = records.groupBy("practitioner_id").agg(
+        distinct_list(canon("license_type_raw")).alias("license_types"),
+        distinct_list("state", where=license_status("license_status_raw") == F.lit("Active"))
+        .alias("authorized_to_practice_in"))
+    people = registry.all_practitioners(records.drop("practitioner_id"))
+    joined = enrich(people, lists, ["practitioner_id"], {"license_types": "", "authorized_to_practice_in": ""})
+    join_form = joined.select(F.col("practitioner_id").alias("id"), F.col("practitioner_first_name").alias("first_name"),
+                              F.col("practitioner_middle_name").alias("middle_name"),
+                              F.col("practitioner_last_name").alias("last_name"), "license_types",
+                              "authorized_to_practice_in")
+    fused = registry.practitioners_mart(records.drop("practitioner_id"))
+    assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, join_form.collect()))
