@@ -218,6 +218,10 @@ def nameless_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.nameless_practitioners(registry.all_practitioners(_rollup(spark, source_dir)))
 
 
+def identity_splits_by_state_spelling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.identity_splits_by_state_spelling(registry.all_practitioners(_rollup(spark, source_dir)))
+
+
 def multi_license_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.multi_license_practitioners(_rollup(spark, source_dir))
 
@@ -357,6 +361,10 @@ def license_status_transitions(spark: SparkSession, source_dir: str) -> DataFram
     return history.status_transitions(_history(spark, source_dir), _licenses(spark, source_dir))
 
 
+def license_status_by_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.license_status_by_extract(_dated(spark, source_dir))
+
+
 def licenses_as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.licenses_as_of(_history(spark, source_dir))
 

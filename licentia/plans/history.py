@@ -230,3 +230,19 @@ select {key_sql('k0', 'k1', 'k2', 'k3')} as id,
   extract_date as as_of_extract
 from ranked where rn = 1
 """)
+
+
+# -- status mix per extract ------------------------------------------------------------
+def license_status_by_extract(dated: DataFrame) -> DataFrame:
+    """Records per feed, extract date and normalized status, to see status drift between extracts."""
+    return (dated.groupBy("state_source", "extract_date",
+                          license_status("license_status_raw").alias("license_status"))
+            .agg(F.count(F.lit(1)).alias("record_count")))
+
+
+LICENSE_STATUS_BY_EXTRACT_SQL = registry_sql(f"""
+select a.state_source, f.extract_date, {status_sql('a.license_status_raw')} as license_status,
+  count(*) as record_count
+from all_licenses_d a join feed_deliveries f on a.delivery_id = f.delivery_id
+group by all
+""")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licentia.functions import canon, contains_ci, distinct_list, parse_date
+from licentia.functions import canon, contains_ci, distinct_list, parse_date, state_code
 from licentia.operators.relational import count_by, count_rows, ordered
-from licentia.plans.registry_sql import canon_sql, parse_sql, registry_sql
+from licentia.plans.registry_sql import canon_sql, parse_sql, registry_sql, state_code_sql
 
 DEFAULT_CUTOFF = "2025-12-31"
 DEFAULT_AS_OF = "2026-06-30"
@@ -261,3 +261,31 @@ where a.license_count >= 2
 EXPORT_LICENSES_BY_STATE_SQL = registry_sql("""
 select license_state, count(*) as row_count from licenses_mart group by license_state
 """)
+
+
+def identity_splits_by_state_spelling(people: DataFrame) -> DataFrame:
+    """People whose exact-match identity is split only by how their state is spelled.
+
+    Groups practitioners by canonical full name, birth year (0 if unknown) and
+    normalized state; a group holding two or more practitioner ids is one
+    person counted several times because the raw state text differs (for
+    example 'WA' and 'WASHINGTON'). Nameless practitioners are left out.
+    """
+    name = canon("practitioner_full_name")
+    return (people.where(name != F.lit(""))
+            .groupBy(name.alias("full_name"), F.coalesce("birth_year", F.lit(0)).alias("birth_year"),
+                     state_code("primary_state").alias("license_state"))
+            .agg(F.count(F.lit(1)).alias("practitioner_ids"),
+                 distinct_list("primary_state").alias("state_spellings"),
+                 F.sum("license_count").alias("license_records"))
+            .where(F.col("practitioner_ids") >= 2))
+
+
+IDENTITY_SPLITS_BY_STATE_SPELLING_SQL = registry_sql(f"""
+select {canon_sql('practitioner_full_name')} as full_name, cast(coalesce(birth_year, 0) as integer) as birth_year,
+  {state_code_sql('primary_state')} as license_state, count(*) as practitioner_ids,
+  string_agg(distinct primary_state, ', ' order by primary_state) as state_spellings,
+  cast(sum(license_count) as bigint) as license_records
+from all_practitioners where {canon_sql('practitioner_full_name')} <> ''
+group by 1, 2, 3 having count(*) >= 2
+""")
