@@ -177,3 +177,19 @@ def test_plans_stay_in_the_jvm_and_shuffle_once_per_mart(spark, data_root):
 
 def test_test_data_dir_is_used(data_root):
     assert os.path.isdir(small(data_root))
+
+
+def test_counts_sink_ignores_a_replayed_batch(spark, data_root, tmp_path):
+    from licentia.streaming.ingest import LicenseCountsSink
+
+    records = license_records(spark, small(data_root))
+    first, second = records.randomSplit([0.5, 0.5], seed=7)
+    sink = LicenseCountsSink(Warehouse(spark, str(tmp_path / "sink")))
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)
+    restarted = LicenseCountsSink(Warehouse(spark, str(tmp_path / "sink")))
+    restarted(second, 1)
+    got = {r.license_state: r.license_count for r in restarted.counts().collect()}
+    want = {r.license_state: r.license_count for r in jobs.license_counts_by_state(spark, small(data_root)).collect()}
+    assert got == want
