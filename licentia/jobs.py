@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licentia.operators.relational import missing_from
 from licentia.plans import aggregator, build, deliveries, history, linkage, profiles, quality, registry, reports
 from licentia.plans.staging import excluded_rows, feed_spec, stage
 from licentia.sources.feeds import FEEDS, read_feed, read_feeds, read_manifest
@@ -331,7 +332,7 @@ def incremental_license_upsert(spark: SparkSession, source_dir: str, batch_size:
         applied = warehouse.table("current.applied_deliveries")
     except LookupError:
         current, applied = None, spark.createDataFrame([], "delivery_id bigint")
-    pending = [r.delivery_id for r in manifest.join(applied, "delivery_id", "left_anti")
+    pending = [r.delivery_id for r in missing_from(manifest, applied, ["delivery_id"])
                .orderBy("received_at", "delivery_id").select("delivery_id").collect()]
     size = batch_size or max(len(pending), 1)
     for start in range(0, len(pending), size):

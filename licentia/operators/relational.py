@@ -28,16 +28,17 @@ def union_all(dfs: list[DataFrame]) -> DataFrame:
 
 
 def survive(df: DataFrame, keys: list[str], columns: dict[str, str],
-            count_as: str | None = None) -> DataFrame:
+            count_as: str | None = None, extra: list[Column] = ()) -> DataFrame:
     """One row per key with the greatest non-NULL value of each column, chosen independently.
 
-    ``columns`` maps output name to source column. Partial aggregation runs
-    before the shuffle, so a key holding many rows costs one row per map task.
+    ``columns`` maps output name to source column; ``extra`` adds further
+    aggregates computed in the same pass. Partial aggregation runs before the
+    shuffle, so a key holding many rows costs one row per map task.
     """
     aggs = [F.max(src).alias(out) for out, src in columns.items()]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *extra)
 
 
 def count_by(df: DataFrame, keys: list[str | Column], name: str = "row_count") -> DataFrame:

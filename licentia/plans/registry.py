@@ -22,7 +22,7 @@ from licentia.functions import (
     state_code,
     surrogate_key,
 )
-from licentia.operators.relational import align, keep_first, union_all
+from licentia.operators.relational import align, keep_first, survive, union_all
 from licentia.plans.staging import COMMON_COLUMNS, feed_spec, stage
 from licentia.sources.feeds import FEEDS, read_feeds
 
@@ -103,13 +103,10 @@ def practitioner_rollup(records: DataFrame) -> DataFrame:
     small distinct sets combine map-side before the shuffle.
     """
     active = license_status("license_status_raw") == F.lit("Active")
-    aggs = [F.max(src).alias(out) for out, src in REPRESENTATIVE_VALUES.items()]
-    aggs += [
-        F.count(F.lit(1)).alias("license_count"),
-        distinct_list(canon("license_type_raw")).alias("license_types"),
-        distinct_list("state", where=active).alias("authorized_to_practice_in"),
-    ]
-    return with_practitioner_id(records).groupBy("practitioner_id").agg(*aggs)
+    lists = [distinct_list(canon("license_type_raw")).alias("license_types"),
+             distinct_list("state", where=active).alias("authorized_to_practice_in")]
+    return survive(with_practitioner_id(records), ["practitioner_id"], REPRESENTATIVE_VALUES,
+                   count_as="license_count", extra=lists)
 
 
 def all_practitioners(records_or_rollup: DataFrame) -> DataFrame:

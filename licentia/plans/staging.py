@@ -9,6 +9,7 @@ step does not use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ class FeedSpec:
     columns: dict[str, Column]                   # common column -> expression over the raw feed
     key: tuple[Column, Column, Column]           # (state, number, type) of the per-feed key
     extras: tuple[tuple[str, str], ...] = ()     # (output name, raw column) passed through
-    row_filter: Column | None = None
+    row_filter: Callable[[DataFrame], DataFrame] | None = None  # rows the feed contributes
     middle: tuple[tuple[str, Column], ...] = field(default=())  # columns placed before extras
 
 
@@ -83,7 +84,7 @@ def california_spec() -> FeedSpec:
             ("relationship_name_part_b", "relationship_name_part_b"),
             ("original_isuue_date", "original_isuue_date"),
         ),
-        row_filter=F.col("indiv_or_org") == F.lit("I"),
+        row_filter=individuals,
     )
 
 
@@ -190,7 +191,7 @@ def stage(raw: DataFrame, spec: FeedSpec, with_delivery: bool = False,
     ones become typed NULLs), which is how the feeds are aligned for their
     union.
     """
-    df = raw if spec.row_filter is None else raw.where(spec.row_filter)
+    df = raw if spec.row_filter is None else spec.row_filter(raw)
     exprs = dict(spec.columns)
     exprs.update(spec.middle)
     exprs.update({out: _c(src) for out, src in spec.extras})
