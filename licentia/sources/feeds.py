@@ -80,14 +80,29 @@ def read_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(source_dir, MANIFEST))
 
 
+# CSV conventions for feeds: an unquoted empty field is NULL, a quoted empty
+# field ("") is the empty text, and spaces are kept. Spark's own default reads
+# both empty forms as NULL and trims spaces on write, so the NULL marker is set
+# to a character that never occurs in delivered text.
+_CSV_NULL_MARKER = "\u0000"
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+                "ignoreTrailingWhiteSpace": False}
+
+
 def read_feed_csv(spark: SparkSession, path: str, typed: dict[str, str] | None = None) -> DataFrame:
-    """A delivered CSV file with a header row.
+    """A delivered CSV file (or folder of them) with a header row.
 
-    Quoted commas, doubled quotes inside quotes, multi-line values and empty
-    fields are read as the sender wrote them; every column stays text except
-    those named in ``typed``. Columns are bound by header name.
+    Quoted commas, doubled quotes inside quotes, multi-line values, leading
+    zeros and outer spaces are read as the sender wrote them; an unquoted
+    empty field is NULL and a quoted one is ''. Every column stays text
+    except those named in ``typed``; columns are bound by header name.
     """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-          .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", True).option("inferSchema", False)
+    df = reader.option("nullValue", _CSV_NULL_MARKER).option("encoding", "UTF-8").csv(path)
     types = dict(TYPED_COLUMNS if typed is None else typed)
     return df.select(*[F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in df.columns])
+
+
+def write_feed_csv(df: DataFrame, path: str) -> None:
+    """Write a feed as CSV files that ``read_feed_csv`` reads back unchanged."""
+    df.write.options(**_CSV_OPTIONS).mode("errorifexists").csv(path)

@@ -193,3 +193,19 @@ def test_counts_sink_ignores_a_replayed_batch(spark, data_root, tmp_path):
     got = {r.license_state: r.license_count for r in restarted.counts().collect()}
     want = {r.license_state: r.license_count for r in jobs.license_counts_by_state(spark, small(data_root)).collect()}
     assert got == want
+
+
+def test_feeds_round_trip_through_csv_into_the_same_marts(spark, data_root, tmp_path):
+    from licentia.sources.feeds import FEEDS, read_feeds, write_feed_csv
+
+    source = small(data_root)
+    raw = read_feeds(spark, source)
+    for feed, df in raw.items():
+        write_feed_csv(df, str(tmp_path / feed))
+    again = {feed: read_feed_csv(spark, str(tmp_path / feed)) for feed in FEEDS}
+    for feed in FEEDS:
+        assert sorted(map(tuple, again[feed].select(*raw[feed].columns).collect()), key=str) == \
+            sorted(map(tuple, raw[feed].collect()), key=str)
+    from_csv = registry.licenses_mart(registry.all_licenses(registry.stage_all(again)))
+    from_parquet = registry.licenses_mart(license_records(spark, source))
+    assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_parquet.collect()), key=str)
