@@ -152,3 +152,17 @@ def test_fused_practitioner_mart_equals_its_join_form(spark, data_root):
                               "authorized_to_practice_in")
     fused = registry.practitioners_mart(records.drop("practitioner_id"))
     assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, join_form.collect()))
+
+
+def test_union_keeps_every_staged_row_and_deduplication_is_idempotent(spark, data_root):
+    from licentia.plans.registry import license_records, license_survivors
+    from licentia.plans.staging import feed_spec, stage
+    from licentia.sources.feeds import FEEDS, read_feed
+
+    source = f"{data_root}/sf0.001"
+    records = license_records(spark, source)
+    staged = sum(stage(read_feed(spark, source, f), feed_spec(f)).count() for f in FEEDS)
+    assert records.count() == staged
+    once = license_survivors(records).select(*registry.ALL_LICENSES_COLUMNS)
+    twice = license_survivors(once).select(*registry.ALL_LICENSES_COLUMNS)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
