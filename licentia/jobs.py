@@ -51,18 +51,23 @@ def load_raw_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_california(spark: SparkSession, source_dir: str) -> DataFrame:
+    """California records conformed to the common record: individuals only, alternative
+    columns merged, full name and feed key built."""
     return stage(read_feed(spark, source_dir, "california"), feed_spec("california"))
 
 
 def stage_massachusetts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Massachusetts records conformed to the common record; name and address stay single fields."""
     return stage(read_feed(spark, source_dir, "massachusetts"), feed_spec("massachusetts"))
 
 
 def stage_washington(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Washington records conformed to the common record, with the only birth year of any feed."""
     return stage(read_feed(spark, source_dir, "washington"), feed_spec("washington"))
 
 
 def stage_misc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aggregator records conformed to the common record; the issuing state varies per row."""
     return stage(read_feed(spark, source_dir, "misc"), feed_spec("misc"))
 
 
@@ -75,10 +80,13 @@ def california_excluded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- the build -------------------------------------------------------------------
 def all_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All conformed license records of the four feeds, repeats kept, in the 19 common columns."""
     return _records(spark, source_dir)
 
 
 def all_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Practitioners by exact canonical name, birth year and raw state, with representative
+    values and record counts."""
     return registry.all_practitioners(_records(spark, source_dir))
 
 
@@ -111,6 +119,7 @@ def resume_registry_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_licenses_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the license mart as one folder per license state; report rows per folder."""
     return build.export_by_state(_licenses(spark, source_dir), registry_warehouse(spark, source_dir))
 
 
@@ -123,136 +132,168 @@ def _test_inputs(spark, source_dir):
 
 
 def check_not_null_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: NULL identifiers in the two marts and the two intermediate relations."""
     return quality.check_not_null_ids(*_test_inputs(spark, source_dir))
 
 
 def check_unique_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: identifier values held by more than one row."""
     licenses, practitioners, _, people = _test_inputs(spark, source_dir)
     return quality.check_unique_ids(licenses, practitioners, people)
 
 
 def check_license_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: license statuses outside the five normalized values."""
     return quality.check_license_status_values(_licenses(spark, source_dir))
 
 
 def check_active_has_expiration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: Active licenses without an expiration date."""
     return quality.check_active_has_expiration(_licenses(spark, source_dir))
 
 
 def check_state_license_id_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: per-feed license keys carried by more than one record."""
     return quality.check_state_license_id_unique(_records(spark, source_dir))
 
 
 def check_practitioner_ids_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data test: practitioner ids recomputed from the license mart versus the practitioner mart."""
     licenses, practitioners, _, _ = _test_inputs(spark, source_dir)
     return quality.check_practitioner_ids_match(licenses, practitioners)
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All six data tests: violations per test and whether it passed."""
     return quality.data_quality_report(quality.run_data_tests(*_test_inputs(spark, source_dir)))
 
 
 # -- questions and reports ---------------------------------------------------------
 def registered_nurse_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Practitioners whose license types mention Registered Nurse."""
     return reports.registered_nurse_count(registry.practitioners_mart(_rollup(spark, source_dir)))
 
 
 def license_counts_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses per normalized state, sorted by state."""
     return reports.license_counts_by_state(_licenses(spark, source_dir))
 
 
 def licenses_expiring_after(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses whose parsed expiration is after 2025-12-31."""
     return reports.licenses_expiring_after(_licenses(spark, source_dir))
 
 
 def licenses_by_state_and_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses per normalized state and status."""
     return reports.licenses_by_state_and_status(_licenses(spark, source_dir))
 
 
 def licenses_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses, and the Active ones, per normalized state and license type."""
     return reports.licenses_by_type(_licenses(spark, source_dir))
 
 
 def expirations_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses per normalized state and month of parsed expiration."""
     return reports.expirations_by_month(_licenses(spark, source_dir))
 
 
 def licenses_issued_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses per normalized state and year of original issue."""
     return reports.licenses_issued_by_year(_licenses(spark, source_dir))
 
 
 def licenses_with_parsed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every license with its issue and expiration dates parsed."""
     return reports.licenses_with_parsed_dates(_licenses(spark, source_dir))
 
 
 def licenses_expiring_within_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active licenses expiring within 90 days of 2026-06-30, for renewal outreach."""
     return reports.licenses_expiring_within_window(_licenses(spark, source_dir))
 
 
 def expired_but_active(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses marked Active whose parsed expiration is before 2026-06-30."""
     return reports.expired_but_active(_licenses(spark, source_dir))
 
 
 def license_number_type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License numbers that one state attaches to more than one license type."""
     return reports.license_number_type_conflicts(_licenses(spark, source_dir))
 
 
 def misc_state_status_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Aggregator active flag versus the state feed's status for licenses both report."""
     return reports.misc_state_status_agreement(_licenses(spark, source_dir))
 
 
 def cross_state_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People (canonical name and birth year) licensed in two or more normalized states."""
     return reports.cross_state_practitioners(_licenses(spark, source_dir))
 
 
 def practitioners_without_active_license(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Practitioners with no Active record, not authorized to practice anywhere."""
     return reports.practitioners_without_active_license(
         registry.practitioners_mart(_rollup(spark, source_dir)))
 
 
 def practitioner_license_count_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of license records per practitioner, per raw state."""
     return reports.practitioner_license_count_distribution(
         registry.all_practitioners(_rollup(spark, source_dir)))
 
 
 def nameless_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Practitioner groups formed by records without a name."""
     return reports.nameless_practitioners(registry.all_practitioners(_rollup(spark, source_dir)))
 
 
 def identity_splits_by_state_spelling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People split into several practitioner ids only by how their state is spelled."""
     return reports.identity_splits_by_state_spelling(registry.all_practitioners(_rollup(spark, source_dir)))
 
 
 def multi_license_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Practitioners with two or more license records, with their types and Active states."""
     return reports.multi_license_practitioners(_rollup(spark, source_dir))
 
 
 # -- profiles ----------------------------------------------------------------------
 def status_vocabulary_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw status spelling per feed, its normalized status and frequency."""
     return profiles.status_vocabulary_profile(_records(spark, source_dir))
 
 
 def license_type_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw license type spelling per feed, its canonical form and frequency."""
     return profiles.license_type_vocabulary(_records(spark, source_dir))
 
 
 def license_number_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shapes of license numbers per feed (digits as 9, letters as A)."""
     return profiles.license_number_format_profile(_records(spark, source_dir))
 
 
 def license_counts_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records and distinct feed keys per feed and raw state spelling."""
     return profiles.license_counts_by_feed(_records(spark, source_dir))
 
 
 def practitioners_by_license_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct practitioners and records per canonical license type."""
     return profiles.practitioners_by_license_type(_records(spark, source_dir))
 
 
 def unparseable_expiration_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Present expiration texts that no accepted pattern reads, per feed."""
     return profiles.unparseable_expiration_dates(_records(spark, source_dir))
 
 
 def date_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many issue and expiration texts each accepted pattern reads, per feed."""
     return profiles.date_format_profile(_records(spark, source_dir))
 
 
@@ -268,46 +309,56 @@ def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def out_of_state_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """California individual records whose own address state is not exactly CA."""
     return profiles.out_of_state_addresses(stage_california(spark, source_dir))
 
 
 def cross_feed_license_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License numbers in a state's own feed, in the aggregator, or both."""
     return profiles.cross_feed_license_overlap(_records(spark, source_dir))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL and blank counts for every column of every raw feed."""
     return profiles.union_profiles([profiles.column_null_profile(f, df)
                                     for f, df in read_feeds(spark, source_dir).items()])
 
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact copies within a delivery and copies across deliveries, per feed."""
     return profiles.union_profiles([profiles.exact_duplicate_rows(f, df)
                                     for f, df in read_feeds(spark, source_dir).items()])
 
 
 def certification_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aggregator's certification JSON exploded to one row per certification."""
     return aggregator.certification_details(read_feed(spark, source_dir, "misc"))
 
 
 def split_misc_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aggregator's 'LAST, FIRST MIDDLE' names split into parts."""
     return aggregator.split_names(read_feed(spark, source_dir, "misc"))
 
 
 # -- deliveries --------------------------------------------------------------------
 def delivery_row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared versus landed rows per delivery."""
     return deliveries.delivery_row_count_reconciliation(read_feeds(spark, source_dir),
                                                         read_manifest(spark, source_dir))
 
 
 def resent_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries re-sending an earlier file, and whether their rows equal the original's."""
     return deliveries.resent_deliveries(read_feeds(spark, source_dir), read_manifest(spark, source_dir))
 
 
 def late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries received long after their extract or after a newer extract."""
     return deliveries.late_deliveries(read_manifest(spark, source_dir))
 
 
 def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed: deliveries, latest extract and arrival, rows in the latest extract."""
     return deliveries.feed_freshness(read_feeds(spark, source_dir), read_manifest(spark, source_dir))
 
 
@@ -359,33 +410,43 @@ def _history(spark, source_dir):
 
 
 def license_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between normalized statuses from one history period to the next, per feed."""
     return history.status_transitions(_history(spark, source_dir), _licenses(spark, source_dir))
 
 
 def license_status_by_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records per feed, extract date and normalized status."""
     return history.license_status_by_extract(_dated(spark, source_dir))
 
 
 def licenses_as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses and their statuses as they stood on 2025-06-30, from the status history."""
     return history.licenses_as_of(_history(spark, source_dir))
 
 
 def license_version_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per logical license: records, distinct expirations, first and last parsed expiration."""
     return history.license_version_summary(_records(spark, source_dir))
 
 
 def expiration_text_order_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses whose survivor, chosen by expiration text, is not the latest parsed
+    expiration."""
     return history.expiration_text_order_mismatches(_records(spark, source_dir))
 
 
 # -- linkage and estimates ------------------------------------------------------------
 def practitioner_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses grouped into people through shared numbers or name and birth year,
+    transitively."""
     return linkage.practitioner_record_linkage(_licenses(spark, source_dir))
 
 
 def approx_distinct_practitioners_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records and estimated distinct practitioners per canonical raw state."""
     return linkage.approx_distinct_practitioners_by_state(_records(spark, source_dir))
 
 
 def approx_license_term_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated quartiles of license term length per normalized state."""
     return linkage.approx_license_term_quantiles(_licenses(spark, source_dir))
