@@ -14,6 +14,7 @@ The warehouse root comes from the caller or from the session's
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from datetime import datetime, timezone
@@ -34,6 +35,12 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+# Log entries without the name, which is the folder they are filed under.
+_ENTRY_SCHEMA = T.StructType([f for f in LOG_SCHEMA.fields if f.name != "name"])
+# Names written as folder names unchanged (no characters a path would escape).
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+
+
 def default_root(spark: SparkSession) -> str:
     """Folder for published tables: a subfolder of the session's warehouse."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/licentia"
@@ -84,8 +91,10 @@ class Warehouse:
         self._write_log([row])
 
     def _write_log(self, rows: list[tuple]) -> None:
+        # One append, filed under each entry's name, so that looking up one
+        # table reads only that table's entries however long the log grows.
         (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
+         .write.partitionBy("name").mode("append").json(self.log_path))
 
     def begin_step(self) -> None:
         """Hold back log entries until ``record_step``, which commits them with the step."""
@@ -95,8 +104,18 @@ class Warehouse:
         """Drop the held entries of a failed step; its tables never become current."""
         self._pending = None
 
+    def _entries_of(self, name: str) -> DataFrame:
+        """Log entries filed under one name; the other names' folders are not listed."""
+        if not _PLAIN_NAME.fullmatch(name):
+            return self.log().where(F.col("name") == name)
+        try:
+            return (self.spark.read.schema(_ENTRY_SCHEMA).json(f"{self.log_path}/name={name}")
+                    .withColumn("name", F.lit(name)))
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
     def _latest(self, kind: str, name: str, run_id: str | None = None):
-        log = self.log().where((F.col("kind") == kind) & (F.col("name") == name))
+        log = self._entries_of(name).where(F.col("kind") == kind)
         if run_id is not None:
             log = log.where(F.col("run_id") == run_id)
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
