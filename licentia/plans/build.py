@@ -11,6 +11,7 @@ during a write leaves the previous version in place and redoes that step.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,18 +40,26 @@ PUBLISHED = {
 }
 
 
-def load_raw(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-             run_id: str | None = None) -> dict[str, DataFrame]:
-    """Land each feed and the manifest as raw tables, as delivered.
+def land_raw_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse,
+                    run_id: str | None = None) -> dict[str, str]:
+    """Land each feed and the manifest as raw tables, as delivered; return their paths.
 
-    Returns the landed tables read back from the warehouse.
+    The five writes are independent, so they run as concurrent Spark jobs;
+    a small table then does not leave the cluster idle while it is written.
     """
-    landed = {}
-    for feed, df in read_feeds(spark, source_dir).items():
-        landed[feed] = warehouse.publish(df, f"{RAW_NAMESPACE}.{feed}", run_id=run_id)
-    landed[MANIFEST] = warehouse.publish(read_manifest(spark, source_dir), f"{RAW_NAMESPACE}.{MANIFEST}",
-                                         run_id=run_id)
-    return landed
+    tables = {f"{RAW_NAMESPACE}.{feed}": df for feed, df in read_feeds(spark, source_dir).items()}
+    tables[f"{RAW_NAMESPACE}.{MANIFEST}"] = read_manifest(spark, source_dir)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(warehouse.write_version, df, name, run_id=run_id)
+                   for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def load_raw(spark: SparkSession, source_dir: str, warehouse: Warehouse,
+             run_id: str | None = None) -> dict[str, DataFrame]:
+    """Land the raw tables and return them read back from the warehouse, by table name."""
+    paths = land_raw_tables(spark, source_dir, warehouse, run_id)
+    return {name.split(".", 1)[1]: spark.read.parquet(path) for name, path in paths.items()}
 
 
 def build_registry(spark: SparkSession, source_dir: str, warehouse: Warehouse,
@@ -69,9 +78,7 @@ def build_registry(spark: SparkSession, source_dir: str, warehouse: Warehouse,
         return spark.read.parquet(paths[name])
 
     def publish(df, name, count=False):
-        out = warehouse.publish(df, name, run_id=run_id, count=count)
-        paths[name] = warehouse.last_path
-        return out
+        paths[name] = warehouse.write_version(df, name, run_id=run_id, count=count)
 
     def step(name, make):
         if name in done:
@@ -87,9 +94,7 @@ def build_registry(spark: SparkSession, source_dir: str, warehouse: Warehouse,
         warehouse.record_step(run_id, name)
 
     def land():
-        for feed, df in read_feeds(spark, source_dir).items():
-            publish(df, f"{RAW_NAMESPACE}.{feed}")
-        publish(read_manifest(spark, source_dir), f"{RAW_NAMESPACE}.{MANIFEST}")
+        paths.update(land_raw_tables(spark, source_dir, warehouse, run_id))
 
     try:
         step("load_raw", land)

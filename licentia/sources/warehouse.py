@@ -15,6 +15,7 @@ The warehouse root comes from the caller or from the session's
 from __future__ import annotations
 
 import re
+import threading
 import time
 import uuid
 from datetime import datetime, timezone
@@ -72,8 +73,8 @@ class Warehouse:
         self.spark = spark
         self.root = (root or default_root(spark)).rstrip("/")
         self.log_path = f"{self.root}/_commits"
-        self.last_path: str | None = None
         self._pending: list[tuple] | None = None
+        self._log_lock = threading.Lock()
 
     # -- commit log -------------------------------------------------------
     def log(self) -> DataFrame:
@@ -93,8 +94,11 @@ class Warehouse:
     def _write_log(self, rows: list[tuple]) -> None:
         # One append, filed under each entry's name, so that looking up one
         # table reads only that table's entries however long the log grows.
-        (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
-         .write.partitionBy("name").mode("append").json(self.log_path))
+        # Appends are serialized: two jobs writing into one folder at once
+        # would share the committer's temporary folder.
+        with self._log_lock:
+            (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+             .write.partitionBy("name").mode("append").json(self.log_path))
 
     def begin_step(self) -> None:
         """Hold back log entries until ``record_step``, which commits them with the step."""
@@ -122,12 +126,12 @@ class Warehouse:
         return rows[0] if rows else None
 
     # -- tables -----------------------------------------------------------
-    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                run_id: str | None = None, count: bool = False) -> DataFrame:
-        """Write ``df`` as a new version of table ``name`` and make it current.
+    def write_version(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                      run_id: str | None = None, count: bool = False) -> str:
+        """Write ``df`` as a new version of table ``name``, make it current, return its path.
 
         With ``count`` the row count (read from the Parquet footers) is kept
-        in the log entry.
+        in the log entry. Safe to call from several threads at once.
         """
         version = new_version()
         path = f"{self.root}/{name.replace('.', '/')}/v={version}"
@@ -135,10 +139,14 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.last_path = path
-        published = self.spark.read.parquet(path)
-        self._append_log("table", name, version, path, run_id, published.count() if count else None)
-        return published
+        rows = self.spark.read.parquet(path).count() if count else None
+        self._append_log("table", name, version, path, run_id, rows)
+        return path
+
+    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                run_id: str | None = None, count: bool = False) -> DataFrame:
+        """Write ``df`` as a new version of table ``name``, make it current and read it back."""
+        return self.spark.read.parquet(self.write_version(df, name, partition_by, run_id, count))
 
     def run_entries(self, run_id: str) -> tuple[set[str], dict[str, str]]:
         """Steps completed by a run and the latest table paths it published, in one read."""
