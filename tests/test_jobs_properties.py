@@ -209,3 +209,32 @@ def test_feeds_round_trip_through_csv_into_the_same_marts(spark, data_root, tmp_
     from_csv = registry.licenses_mart(registry.all_licenses(registry.stage_all(again)))
     from_parquet = registry.licenses_mart(license_records(spark, source))
     assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, from_parquet.collect()), key=str)
+
+
+def test_weekly_counts_drop_an_extract_that_arrives_after_the_watermark(spark, tmp_path):
+    from licentia.sources.feeds import FEEDS, feed_schema
+    from licentia.streaming import ingest
+
+    # Made-up deliveries of Washington licenses: extracts of 2025-01-02, 2025-03-06 and
+    # 2025-03-13 arrive first, then one of 2025-01-09, weeks behind the newest extract.
+    # Spark drops a row once it is older than the previous batch's watermark.
+    landing = tmp_path / "landing"
+    arrivals = [(1, "2025-01-02"), (2, "2025-03-06"), (3, "2025-03-13"), (4, "2025-01-09")]
+    for seq, (delivery, _) in enumerate(arrivals):
+        rows = [{"CredentialNumber": f"N{delivery}", "Status": "ACTIVE", "delivery_id": delivery}]
+        make_feed(spark, "washington", rows).coalesce(1).write.parquet(str(landing / "washington" / f"{seq:03d}"))
+    for feed in FEEDS:
+        if feed != "washington":
+            make_feed(spark, feed, []).coalesce(1).write.parquet(str(landing / feed / "000"))
+    manifest = spark.createDataFrame(
+        [(d, "washington", f"f{d}", e) for d, e in arrivals],
+        "delivery_id bigint, feed string, file_name string, extract_date string",
+    ).withColumn("extract_date", F.to_date("extract_date"))
+    schemas = {f: feed_schema(f) for f in FEEDS}
+    records = ingest.record_stream(spark, str(landing), schemas, with_delivery=True)
+    counts = ingest.weekly_extract_counts(records, manifest)
+    updates = str(tmp_path / "weekly")
+    ingest.start_weekly_extract_counts(counts, updates, str(tmp_path / "ck")).awaitTermination()
+    got = {str(r.window_start)[:10]: r.records for r in ingest.latest_weekly_counts(spark, updates).collect()}
+    assert sum(got.values()) == 3
+    assert not any(start.startswith("2025-01-09") for start in got)
