@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licentia.functions import LICENSE_STATUSES, is_blank, practitioner_id
-from licentia.operators.relational import duplicate_keys, reconcile
+from licentia.operators.relational import count_rows, duplicate_keys, reconcile
 from licentia.plans.registry_sql import canon_sql, key_sql, registry_sql
 
 TEST_NAMES = (
@@ -50,7 +50,7 @@ def check_not_null_ids(licenses: DataFrame, practitioners: DataFrame, records: D
     checks = [("licenses", "id", licenses), ("practitioners", "id", practitioners),
               ("all_licenses", "state_license_id", records),
               ("all_practitioners", "practitioner_id", people)]
-    parts = [df.agg(F.count(F.when(F.col(c).isNull(), F.lit(1))).alias("null_rows"))
+    parts = [count_rows(not_null(df, c), "null_rows")
              .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "null_rows")
              for t, c, df in checks]
     return reduce(DataFrame.unionByName, parts)

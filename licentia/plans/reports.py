@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licentia.functions import canon, contains_ci, distinct_list, parse_date, state_code
+from licentia.functions import after, canon, contains_ci, distinct_list, parse_date, state_code
 from licentia.operators.relational import count_by, count_rows, ordered
 from licentia.plans.registry_sql import canon_sql, parse_sql, registry_sql, state_code_sql
 
@@ -33,8 +33,7 @@ def license_counts_by_state(licenses: DataFrame) -> DataFrame:
 def licenses_expiring_after(licenses: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Licenses whose parsed expiration is strictly after ``cutoff``."""
     name = "licenses_expiring_after_" + cutoff.replace("-", "_")
-    expires = parse_date("expiration_date")
-    return count_rows(licenses.where(expires > F.to_date(F.lit(cutoff))), name)
+    return count_rows(licenses.where(after(parse_date("expiration_date"), cutoff)), name)
 
 
 # -- license reports -------------------------------------------------------------
