@@ -69,3 +69,29 @@ def test_every_job_is_runnable_by_name():
     names = available_jobs()
     assert {"build_registry", "licenses_mart", "license_counts_by_state", "practitioner_record_linkage"} <= set(names)
     assert "registry_warehouse" not in names
+
+
+def test_state_helpers(spark):
+    from licentia.functions import known_state
+
+    assert one_column(spark, ["washington", " MA", "Oregon", None], lambda c: state_code(c, otherwise=None)) == \
+        ["WA", None, None, None]
+    assert one_column(spark, [" ma ", "CALIFORNIA-RN", "California-VN", None], known_state) == \
+        [True, True, False, False]
+
+
+def test_number_shape_and_empty_to_null(spark):
+    from licentia.functions import empty_to_null, number_shape
+
+    assert one_column(spark, ["RN-0012 a", "00000000", None], number_shape) == ["AA-9999 A", "99999999", None]
+    assert one_column(spark, ["", " ", None, "x"], empty_to_null) == [None, " ", None, "x"]
+
+
+def test_date_pattern_labels_and_after(spark):
+    from licentia.functions import after, date_pattern
+
+    values = ["  ", None, "1-5-2031", "2031-01-05 00:00:00", "2031-1-5", "20310105", "01/05/2031"]
+    assert one_column(spark, values, date_pattern) == [
+        "blank", "blank", "M-d-yyyy", "yyyy-M-d H:m:s", "yyyy-M-d", "yyyyMMdd", "unparseable"]
+    days = spark.createDataFrame([(date(2025, 12, 31),), (date(2026, 1, 1),), (None,)], "d date")
+    assert [r[0] for r in days.select(after("d", "2025-12-31")).collect()] == [False, True, False]
