@@ -166,3 +166,47 @@ def test_union_keeps_every_staged_row_and_deduplication_is_idempotent(spark, dat
     once = license_survivors(records).select(*registry.ALL_LICENSES_COLUMNS)
     twice = license_survivors(once).select(*registry.ALL_LICENSES_COLUMNS)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def manifest_of(spark, rows):
+    """A made-up delivery manifest: (delivery_id, feed, file_name, extract_date, received_at)."""
+    df = spark.createDataFrame(rows, "delivery_id bigint, feed string, file_name string, e string, r string")
+    return df.select("delivery_id", "feed", "file_name", F.to_date("e").alias("extract_date"),
+                     F.to_timestamp_ntz("r").alias("received_at"), F.lit(None).cast("bigint").alias("declared_rows"))
+
+
+def test_late_deliveries_flag_lag_and_overtaking(spark):
+    from licentia.plans.deliveries import late_deliveries
+
+    manifest = manifest_of(spark, [
+        (1, "washington", "a", "2025-01-01", "2025-01-31 23:00:00"),   # 30 days: on time
+        (2, "washington", "b", "2025-02-01", "2025-03-04 01:00:00"),   # 31 days: late
+        (3, "washington", "c", "2025-03-01", "2025-03-02 00:00:00"),   # arrives before 2
+        (4, "misc", "d", "2025-01-01", "2025-01-02 00:00:00"),
+    ])
+    got = {r.delivery_id: (r.lag_days, r.overtaken) for r in late_deliveries(manifest).collect()}
+    assert got == {2: (31, True)}
+
+
+def test_resent_copies_point_to_the_first_received(spark):
+    from licentia.plans.deliveries import resent_deliveries
+
+    manifest = manifest_of(spark, [
+        (10, "washington", "f", "2025-01-01", "2025-01-02 00:00:00"),
+        (11, "washington", "f", "2025-01-01", "2025-01-02 00:00:00"),   # same time: larger id is the copy
+        (12, "washington", "f", "2025-01-01", "2025-01-05 00:00:00"),
+    ])
+    rows = [{"CredentialNumber": "N1", "delivery_id": d} for d in (10, 11, 12)] + \
+        [{"CredentialNumber": "N2", "delivery_id": 12}]
+    feeds = {**empty_feeds(spark), "washington": make_feed(spark, "washington", rows)}
+    got = {r.delivery_id: (r.original_delivery_id, r.same_rows)
+           for r in resent_deliveries(feeds, manifest).collect()}
+    assert got == {11: (10, True), 12: (10, False)}
+
+
+def test_generic_column_tests(spark):
+    df = spark.createDataFrame([("a", "Active"), ("a", "ACTIVE"), (None, None), (None, "Odd")], "k string, s string")
+    assert [tuple(r) for r in quality.unique(df, "k").collect()] == [("a", 2)]
+    assert [tuple(r) for r in quality.accepted_values(df, "s", ["Active"]).orderBy("s").collect()] == \
+        [("ACTIVE", 1), ("Odd", 1)]
+    assert quality.not_null(df, "k").count() == 2
