@@ -1,20 +1,15 @@
-"""Connected components of a record-to-key graph, without emitting record pairs.
-
-Records that share a key are linked; links are transitive. Instead of
-joining records to each other (quadratic in the size of a key's group), each
-round sends every record's label to its keys and back, keeping the smallest:
-
-    key label    = min(label of its records)      -- one aggregate by key
-    record label = min(label of its keys)         -- one aggregate by record
-
-Both are aggregates with map-side combining, so a key shared by a third of all
-records costs one partial row per task; the joins that hand labels across are
-shuffle joins, whose skewed partitions adaptive execution can split (the
-edges are deliberately not pinned to a fixed partitioning). Labels only decrease, and the loop
-ends when no label changes; the number of rounds grows with the longest
-chain of links, not with the data. The label table is checkpointed each
-round to keep the plan short; the checkpoint lives in the session's
-checkpoint folder.
+"""Connected components of a graph, without emitting all pairs of a group.
+
+Every round points each node at a smaller node of its neighbourhood, first
+among its larger neighbours and then among its smaller ones ("large star" and
+"small star", Kiveris et al., *Connected Components in MapReduce and Beyond*).
+Paths shrink by a constant factor, so the number of rounds grows with the
+logarithm of the longest chain, and the number of links never grows. The loop
+ends when a round changes nothing.
+
+Each star is an aggregate with map-side combining (the smallest neighbour) and
+a shuffle join that hands it out, whose skewed partitions adaptive execution
+can split. The links are checkpointed each round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -25,27 +20,54 @@ from pyspark.sql import functions as F
 from licentia.sources.warehouse import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
-    """Label each node with the smallest node id of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """Label each node with the smallest node id of its component; nodes sharing a key are linked.
 
     ``nodes`` has a ``node`` column (every node, linked or not); ``edges``
     has (``node``, ``key``) rows. Returns (node, component).
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    edges = edges.select(F.col(node).alias("node"), F.col(key).alias("key"))
+    first = edges.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = first.where(F.col("first") < F.col("last")).select("key", "first")
+    roots = link_components(edges.join(shared, "key").select("node", "first"))
+    return (nodes.select(F.col(node).alias("node")).distinct().join(roots, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Components of the graph whose links are the rows of a two-column table.
+
+    Returns (node, component) for every node that some link joins to another
+    one; a component is named by its smallest node. Links with a NULL end and
+    links of a node to itself say nothing and are ignored.
+    """
+    checkpoint_dir(links.sparkSession)
+    a, b = links.columns
+    links = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+             .distinct().checkpoint())
+    before = None
+    while (state := _state(links)) != before:
+        before = state
+        links = _small_star(_large_star(links)).checkpoint()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of links and a sum of their hashes: equal only if the links are the same."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = links.union(links.select("v", "u"))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.join(least, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.where(F.col("u") != F.col("v")).union(least).distinct()

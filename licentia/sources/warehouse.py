@@ -50,15 +50,21 @@ def default_root(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set on the context when missing.
 
-    A cluster names shared storage in ``spark.checkpoint.dir``; when the
-    setting is absent a folder under the warehouse is used instead.
+    A cluster names shared storage in ``spark.checkpoint.dir``. When the
+    setting is absent a folder under the warehouse is used on a local master;
+    on any other, executors could not read each other's files there, so the
+    job is refused.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
+    context = spark.sparkContext
+    if current := context.getCheckpointDir():
         return current
-    folder = spark.conf.get("spark.checkpoint.dir", None) or (default_root(spark) + "/_checkpoints")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = default_root(spark) + "/_checkpoints"
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir() or folder
 
 
 def new_version() -> str:
