@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on or benefit from. Adaptive execution coalesces
@@ -23,10 +25,16 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "licentia",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings plus ``conf``."""
+    """Get or create a session with the recommended settings plus ``conf``.
+
+    With a local master, Python workers find this package wherever the
+    program was started; a cluster gets it by ``--py-files`` or an installation.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
