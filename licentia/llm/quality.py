@@ -160,3 +160,13 @@ def score(docs: DataFrame, model: AttentionClassifier, id_col: str = "doc_id", t
 
     docs = docs.select(F.col(id_col), F.col(text_col))
     return docs.mapInArrow(run, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, model: AttentionClassifier, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, unchanged and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = model.scores([passage_features(t.as_py()) for t in batch.column(text_col)])
+            yield batch.filter(pa.array(found >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)

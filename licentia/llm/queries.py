@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.llm import mixing, neighbours, packing, quality, secrets, simhash, stream_dedup, url_rules
+from licentia.llm import (line_dedup, mixing, neighbours, ngram_scores, packing, quality, secrets, simhash,
+                          stream_dedup, url_rules)
 
 # Sites to let in or keep out; the longest that fits a URL decides.
 SITE_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -66,6 +67,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def wording_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's mean log score under the corpus's own bigram counts."""
+    return ngram_scores.backoff_scores(_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path and whether its URL is let in."""
     rules = [url_rules.site_rule(v, s) for v, s in SITE_RULES] + [url_rules.word_rule("block", w) for w in BLOCKED_WORDS]
@@ -101,3 +107,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(_table(spark, folder, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier one."""
+    return line_dedup.dedup_lines(_table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")

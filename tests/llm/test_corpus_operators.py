@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from licentia.llm import mixing, neighbours, packing, quality, queries, secrets, simhash, stream_dedup, url_rules
+from licentia.llm import (line_dedup, mixing, neighbours, ngram_scores, packing, quality, queries, secrets, simhash,
+                          stream_dedup, url_rules)
 
 DOC = "doc_id long, text string, lang string, source string"
 WORDS = "the river ran past old mills and under seven stone bridges before it met the sea at dawn".split()
@@ -259,6 +260,53 @@ def test_mixture_takes_each_leaf_to_its_budget(spark, docs):
     assert mixing.mix(small.limit(0), levels, {}).count() == 0
 
 
+def test_backoff_scores(spark):
+    texts = {1: "a b a b c", 2: "A b d", 3: None, 4: " ", 5: "z"}
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, words int")
+    words = {i: (t or "").lower().split() for i, t in texts.items()}
+    single = Counter(w for ws in words.values() for w in ws)
+    pairs = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
+    got = {r["doc_id"]: (r["words"], r["score"]) for r in ngram_scores.backoff_scores(docs).collect()}
+    for i, ws in words.items():
+        scores = [np.log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / single.total())
+                  for p in zip([None, *ws], ws)]
+        assert got[i] == (len(ws), pytest.approx(np.mean(scores)) if ws else None)
+    assert ngram_scores.backoff_scores(docs.limit(0)).count() == 0
+
+
+def shingles(line, n=5):
+    words = line.split(" ")
+    return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))}
+
+
+def test_lines_that_match_an_earlier_one_go(spark):
+    rng = np.random.default_rng(8)
+    base = [sentence(i, 60) for i in range(12)]
+    rows = []
+    for i in range(60):
+        picked = [base[k].split(" ") for k in rng.integers(0, 12, 4)]
+        for words in picked:
+            for _ in range(rng.integers(0, 3)):
+                words[rng.integers(0, len(words))] = f"x{rng.integers(0, 50)}"
+        rows.append((i, "\n".join([" ".join(w) for w in picked] + ["", "Short line", f"own {i}"])))
+    rows += [(60, None), (61, ""), (None, base[0]), (62, "own 1\n\nown 62")]
+    docs = spark.createDataFrame([(*r, 9) for r in rows], "doc_id long, text string, lines_removed int")
+    seen, expected = [], {}
+    for doc_id, text in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):
+        kept = []
+        for line in (text or "").split("\n"):
+            own = shingles(line)
+            if not line or not any(len(own & s) >= 0.8 * len(own | s) for s in seen):
+                kept.append(line)
+            if line:
+                seen.append(own)
+        expected[doc_id] = None if text is None else "\n".join(kept)
+    got = line_dedup.dedup_lines(docs).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == expected and len(got) == len(rows)
+    assert {r["doc_id"]: r["lines_removed"] for r in got}[62] == 1
+    assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
+
+
 def test_held_out_fold_is_the_checksum_of_the_id(spark):
     got = spark.range(50).select("id", queries.held_out(F.col("id")).alias("h")).collect()
     assert [r["h"] for r in got] == [zlib.crc32(str(r["id"]).encode()) % 5 == 0 for r in got]
