@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 
 from licentia.sources.warehouse import checkpoint_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this every partition's store reserves several MB of disk for logs, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: F.Column) -> F.Column:
@@ -44,13 +48,15 @@ def index_texts(spark: SparkSession, path: str, state_dir: str,
     state = (stream.select(F.sha2(normalised(F.col(text_col)), 256).alias("digest"),
                            F.struct(F.col(id_col).alias("id"), place.alias("place")).alias("held"))
              .groupBy("digest").agg(F.max("held"), F.count(F.lit(1))))
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in _STORE}
+    for k, v in _STORE.items():
+        spark.conf.set(k, v)
     try:
         (state.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(_STORE, before) if before else spark.conf.unset(_STORE)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     return spark.read.format("statestore").load(state_dir).select(
         "key.digest", F.col("value.max.id").alias("keep_id"), F.col("value.max.place").alias("kept_at"),
         F.col("value.count").alias("copies"))
