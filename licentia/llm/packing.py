@@ -17,6 +17,7 @@ document its place in the stream.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,7 +34,9 @@ from licentia.sources.warehouse import checkpoint_dir
 _HASHED = 256
 _DIMENSIONS, _BITS = 3, 16
 _PROJECTION = np.random.default_rng(11).normal(0, 1, (_HASHED, _DIMENSIONS))
-_WORDS_KEPT = 300_000
+_SLOT_OF = np.random.default_rng(13).integers(0, _HASHED, 1 << 16)  # of a token id's low bits
+_TEXTS_AT_ONCE = 256
+_WORDS_KEPT, _PLAIN_KEPT = 300_000, 800_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -59,37 +62,68 @@ def hilbert_keys(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
     return keys
 
 
-def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
-    """Place on the curve of each document, given its token ids."""
-    hashed = np.array([np.bincount((ids * np.uint32(2654435761)) >> np.uint32(24), minlength=_HASHED)
-                       for ids in documents], float).reshape(-1, _HASHED)
-    hashed = np.sqrt(hashed)
-    hashed /= np.maximum(np.linalg.norm(hashed, axis=1, keepdims=True), 1e-9)
-    place = (np.clip(hashed @ _PROJECTION, -3, 3) + 3) / 6 * ((1 << _BITS) - 1)
+def hashed_counts(ids: np.ndarray) -> np.ndarray:
+    """How many of a document's token ids fall into each slot of its hashed vector."""
+    return np.bincount(_SLOT_OF[ids & 0xFFFF], minlength=_HASHED)
+
+
+def curve_keys(counts: np.ndarray) -> np.ndarray:
+    """Place on the curve of each document, given its hashed counts."""
+    vectors = np.sqrt(counts)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    place = (np.clip(vectors @ _PROJECTION, -3, 3) + 3) / 6 * ((1 << _BITS) - 1)
     return hilbert_keys(place.astype(np.int64))
 
 
 class _WordTokens:
     """Token ids of whole texts, by way of their words.
 
-    The tokenizer never joins characters across a blank, so a text's ids are
-    its words' ids in a row. Words recur, and a lookup is far cheaper than the
-    merges; the table of known words is emptied when it grows too large.
+    The tokenizer never joins characters across a blank, nor letters with a
+    mark behind them, and ignores the case of A-Z; so a text's ids are those of
+    its words in a row, and "Word," has the ids of "word" and ",". Words recur,
+    and a lookup is far cheaper than the merges; a table of known words is
+    emptied when it grows too large.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(self.known)):
-            if len(self.known) > _WORDS_KEPT:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        self.known: dict[str, bytes] = {}  # words as they stand in a text
+        self.plain: dict[str, bytes] = {}  # without closing marks, in lower case if they are ASCII
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        texts = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*texts)
+        if len(self.known) > _WORDS_KEPT:
+            self.known = {}
+        self._learn(words.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {}
+        for word in words:
+            plain = word.rstrip(string.punctuation)
+            if not plain.isalpha():
+                plain = word
+            parts[word] = plain.lower() if plain.isascii() and plain.isalpha() else plain, word[len(plain):]
+        if len(self.plain) > _PLAIN_KEPT:
+            self.plain = {}
+        new = {p for pair in parts.values() for p in pair}.difference(self.plain)
+        simple = [p for p in new if p.isalpha()]
+        # One call for all of these: each is one word to the tokenizer, so its ids stop where a word closes.
+        ids = np.array(self.tokenizer.encode(" ".join(simple), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+        if len(ends) == len(simple):  # else lower-casing has broken a letter up
+            raw = ids.tobytes()
+            self.plain.update(zip(simple, (raw[a:b] for a, b in zip([0, *ends], ends))))
+        rest = list(new.difference(self.plain))
+        for plain, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.plain[plain] = np.array(found.ids, "<u4").tobytes()
+        for word, (plain, mark) in parts.items():
+            self.known[word] = self.plain[plain] + self.plain[mark]
 
 
 @lru_cache(maxsize=1)
@@ -104,14 +138,17 @@ def tokenised(docs: DataFrame, tokenizer: str | None, end_id: int, id_col: str,
         words = _word_tokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         end, squeeze = np.array([end_id], "<u4").tobytes(), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            ids, places = [], []
-            for t in batch.column(1):
-                raw = words.encode(t.as_py() or "") + end
-                places.append(curve_keys([np.frombuffer(raw, "<u4")])[0])
-                ids.append((len(raw) // 4, squeeze(raw)))
+            counts, lengths, packed = np.zeros((batch.num_rows, _HASHED)), [], []
+            for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch.column(1).slice(i, _TEXTS_AT_ONCE).to_pylist()]
+                for k, raw in enumerate(words.encode(texts), i):
+                    raw += end
+                    counts[k] = hashed_counts(np.frombuffer(raw, "<u4"))
+                    lengths.append(len(raw) // 4)
+                    packed.append(squeeze(raw))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(places, pa.int64()), pa.array([n for n, _ in ids], pa.int64()),
-                 pa.array([p for _, p in ids], pa.binary())], ["id", "place", "tokens", "packed"])
+                [batch.column(0), pa.array(curve_keys(counts), pa.int64()), pa.array(lengths, pa.int64()),
+                 pa.array(packed, pa.binary())], ["id", "place", "tokens", "packed"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return docs.mapInArrow(
