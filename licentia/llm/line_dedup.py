@@ -84,16 +84,19 @@ def near_lines(lines: DataFrame, firsts: DataFrame, similarity: float, shingle_w
     classes = rarity_classes(lines, shingle_words)
     tokens = _hashed(once).select("line", _tokens(F.col("text"), shingle_words, classes).alias("tokens"))
     size = F.size("tokens")
-    prefix = tokens.select("line", size.alias("n"), F.posexplode(
-        F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)).alias("i", "token"))
+    prefix = tokens.select("line", F.explode(
+        F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)).alias("token"))
     same = Window.partitionBy("token")
     shared = (prefix.withColumn("others", F.min("line").over(same) != F.max("line").over(same))
-              .where("others").select("token", "line", "n", "i").distinct().checkpoint())
+              .where("others").select("token", "line").distinct().checkpoint())
 
     names = _sized(shared.select("line").distinct().join(firsts.select("line", "first"), "line"))
     texts = lines.join(names, "line").where(F.struct("doc", "pos") == F.col("first"))
     sets = _hashed(texts).select("line", "first", _tokens(F.col("text"), shingle_words, classes).alias("tokens"))
-    a = shared.join(sets, "line").checkpoint()
+    # The tokens of two lines are told apart by half their bits, which halves what the join moves.
+    low = F.lit((1 << 31) - 1)
+    a = shared.join(sets, "line").withColumns({"n": size, "i": F.array_position("tokens", F.col("token")) - 1}).withColumn(
+        "tokens", F.transform("tokens", lambda t: t.bitwiseAND(low).cast("int")))
     b = a.select(*[F.col(c).alias(f"b_{c}") for c in a.columns])
     needed = F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("b_n")) - 1e-9)
     return a.join(b, (F.col("token") == F.col("b_token")) & (F.col("b_first") < F.col("first"))
