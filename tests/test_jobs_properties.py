@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import make_feed
+from feed_rows import make_feed
 from licentia import jobs
 from licentia.plans import build, history, linkage, registry
 from licentia.plans.registry import license_records

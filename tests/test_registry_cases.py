@@ -5,7 +5,7 @@ All names, numbers and addresses below are made up for the tests.
 
 from pyspark.sql import functions as F
 
-from conftest import empty_feeds, make_feed
+from feed_rows import empty_feeds, make_feed
 from licentia.plans import quality, registry, reports
 from licentia.plans.staging import feed_spec, stage
 
