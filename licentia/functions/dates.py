@@ -11,11 +11,26 @@ from licentia.functions.text import ColumnLike, col, is_blank
 # whole trimmed text as a real calendar date wins.
 ACCEPTED_DATE_PATTERNS = ("M-d-yyyy", "yyyy-M-d H:m:s", "yyyy-M-d", "yyyyMMdd")
 
+# What a text must look like for a pattern to have a chance. Parsing a text that
+# does not fit costs far more than this test; leading zeros are let through.
+_SHAPES = {
+    "M-d-yyyy": r"^\d{1,3}-\d+-\d+$",
+    "yyyy-M-d H:m:s": r"^\d{4,}-\d+-\d+ \d+:\d+:\d+$",
+    "yyyy-M-d": r"^\d{4,}-\d+-\d+$",
+    "yyyyMMdd": r"^\d{8}$",
+}
+
+
+def _read(text: Column, pattern: str) -> Column:
+    """The text as a date if the pattern reads it, else NULL."""
+    date = F.try_to_date(text, pattern)
+    return F.when(text.rlike(_SHAPES[pattern]), date) if pattern in _SHAPES else date
+
 
 def parse_date(c: ColumnLike, patterns=ACCEPTED_DATE_PATTERNS) -> Column:
     """Date of the first pattern that matches the trimmed text, else NULL."""
     text = F.trim(col(c))
-    return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
+    return F.coalesce(*[_read(text, p) for p in patterns])
 
 
 def date_pattern(c: ColumnLike, patterns=ACCEPTED_DATE_PATTERNS) -> Column:
@@ -23,7 +38,7 @@ def date_pattern(c: ColumnLike, patterns=ACCEPTED_DATE_PATTERNS) -> Column:
     text = F.trim(col(c))
     expr = F.when(is_blank(c), F.lit("blank"))
     for p in patterns:
-        expr = expr.when(F.try_to_date(text, p).isNotNull(), F.lit(p))
+        expr = expr.when(_read(text, p).isNotNull(), F.lit(p))
     return expr.otherwise(F.lit("unparseable"))
 
 

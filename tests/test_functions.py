@@ -95,3 +95,13 @@ def test_date_pattern_labels_and_after(spark):
         "blank", "blank", "M-d-yyyy", "yyyy-M-d H:m:s", "yyyy-M-d", "yyyyMMdd", "unparseable"]
     days = spark.createDataFrame([(date(2025, 12, 31),), (date(2026, 1, 1),), (None,)], "d date")
     assert [r[0] for r in days.select(after("d", "2025-12-31")).collect()] == [False, True, False]
+
+
+def test_shape_tests_change_no_date(spark):
+    from licentia.functions.dates import ACCEPTED_DATE_PATTERNS, parse_date
+
+    texts = ["1-2-2031", "001-5-2031", "12-31-2031", "13-1-2031", "2031-1-2", "2031-01-02 3:4:5", "2031-01-02 03:04", "20310102",
+             "2031012", "01/02/2031", " 2031-01-02 ", "2-30-2031", "1-2-31", "", None, "soon", "2031-1-2x", "0-1-2031"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain = F.coalesce(*[F.try_to_date(F.trim("t"), p) for p in ACCEPTED_DATE_PATTERNS])
+    assert rows.where(~parse_date("t").eqNullSafe(plain)).count() == 0
