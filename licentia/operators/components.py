@@ -37,8 +37,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 def link_components(links: DataFrame) -> DataFrame:
     """Components of the graph whose links are the rows of a two-column table.
 
-    Returns (node, component) for every node that some link joins to another
-    one; a component is named by its smallest node. Links with a NULL end and
+    Returns (node, component) for every linked node but the smallest of each
+    component, which names it and has no row of its own. Links with a NULL end and
     links of a node to itself say nothing and are ignored.
     """
     checkpoint_dir(links.sparkSession)
