@@ -16,11 +16,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.operators.relational import missing_from
-from licentia.plans import aggregator, build, deliveries, history, linkage, profiles, quality, registry, reports
+from licentia.plans import aggregator, build, deliveries, history, linkage, people, profiles, quality, registry, reports
 from licentia.plans.staging import excluded_rows, feed_spec, stage
 from licentia.sources.feeds import FEEDS, read_feed, read_feeds, read_manifest
-from licentia.sources.warehouse import Warehouse, default_root
+from licentia.sources.warehouse import Warehouse, checkpoint_dir, default_root
 
 
 def registry_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -107,15 +106,12 @@ def build_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resume_registry_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Finish the latest unfinished build of this source, or run a new one if none is pending."""
+    """Finish the latest unfinished build of this source, or run a new one.
+
+    A build is taken up again only if no newer marts were published in the meantime.
+    """
     warehouse = registry_warehouse(spark, source_dir)
-    steps = (warehouse.log().where(F.col("kind") == "step").groupBy("run_id")
-             .agg(F.collect_set("name").alias("done"), F.max("version").alias("last")))
-    unfinished = (steps.where(F.size(F.array_except(F.array(*[F.lit(s) for s in build.BUILD_STEPS]),
-                                                     F.col("done"))) > 0)
-                  .orderBy(F.col("last").desc()).limit(1).collect())
-    run_id = unfinished[0].run_id if unfinished else None
-    return build.build_registry(spark, source_dir, warehouse, run_id=run_id)
+    return build.build_registry(spark, source_dir, warehouse, run_id=build.unfinished_run(warehouse))
 
 
 def export_licenses_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,27 +368,26 @@ def incremental_license_upsert(spark: SparkSession, source_dir: str, batch_size:
                                ) -> DataFrame:
     """Merge the deliveries not yet applied into the stored current table, in arrival order.
 
-    Applied deliveries are recorded after each merge, so a restart applies
-    only the rest; re-applying one would change nothing anyway.
+    A delivery counts as applied once its rows are merged; one that is listed
+    but has not landed stays pending. A restart applies only the rest, and
+    re-applying a delivery would change nothing anyway.
     """
     warehouse = registry_warehouse(spark, source_dir)
-    manifest = read_manifest(spark, source_dir)
+    checkpoint_dir(spark)
     dated = _dated(spark, source_dir)
     try:
         current = warehouse.table("current.license_records")
         applied = warehouse.table("current.applied_deliveries")
     except LookupError:
         current, applied = None, spark.createDataFrame([], "delivery_id bigint")
-    pending = [r.delivery_id for r in missing_from(manifest, applied, ["delivery_id"])
-               .orderBy("received_at", "delivery_id").select("delivery_id").collect()]
-    size = batch_size or max(len(pending), 1)
-    for start in range(0, len(pending), size):
-        batch = pending[start:start + size]
-        merged = history.merge_current(current, dated.where(F.col("delivery_id").isin(batch)))
+    pending = history.pending_deliveries(dated, read_manifest(spark, source_dir), applied).checkpoint()
+    count = pending.count()
+    size = batch_size or max(count, 1)
+    for start in range(0, count, size):
+        batch = pending.where(F.col("turn").between(start + 1, start + size)).select("delivery_id")
+        merged = history.merge_current(current, dated.join(batch, "delivery_id", "left_semi"))
         current = warehouse.publish(merged, "current.license_records")
-        applied = warehouse.publish(
-            applied.unionByName(spark.createDataFrame([(d,) for d in batch], "delivery_id bigint")),
-            "current.applied_deliveries")
+        applied = warehouse.publish(applied.unionByName(batch), "current.applied_deliveries")
     if current is None:
         current = history.merge_current(None, dated.limit(0))
     return history.current_licenses(current)
@@ -414,6 +409,11 @@ def license_status_transitions(spark: SparkSession, source_dir: str) -> DataFram
     return history.status_transitions(_history(spark, source_dir), _licenses(spark, source_dir))
 
 
+def license_renewal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per license, the times between an expiration and the renewal that ended the lapse."""
+    return history.renewal_gaps(_history(spark, source_dir))
+
+
 def license_status_by_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records per feed, extract date and normalized status."""
     return history.license_status_by_extract(_dated(spark, source_dir))
@@ -435,6 +435,17 @@ def expiration_text_order_mismatches(spark: SparkSession, source_dir: str) -> Da
     return history.expiration_text_order_mismatches(_records(spark, source_dir))
 
 
+# -- people ----------------------------------------------------------------------------
+def licenses_with_practitioner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every published license beside its holder's license types and active states."""
+    return people.licenses_with_practitioner(_records(spark, source_dir))
+
+
+def practitioner_active_states_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People licensed in several states, with the states where they may practice."""
+    return people.practitioner_active_states_normalized(_records(spark, source_dir))
+
+
 # -- linkage and estimates ------------------------------------------------------------
 def practitioner_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licenses grouped into people through shared numbers or name and birth year,

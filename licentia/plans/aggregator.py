@@ -20,12 +20,14 @@ CERTIFICATIONS_SCHEMA = T.ArrayType(T.StructType(
 def certification_details(misc: DataFrame) -> DataFrame:
     """One row per certification object in the JSON array of each aggregator row.
 
-    Only texts that are JSON arrays qualify (a lone object is not read as a
-    one-element array); fields are kept as written and a missing field is NULL.
+    Only texts that are JSON arrays as a whole qualify (a lone object is not
+    read as a one-element array, and nothing may follow the array); fields are
+    kept as written and a missing field is NULL.
     """
-    text = F.col("advanced_practice_license_recognition_information")
-    is_array = F.ltrim(text).startswith("[")
-    parsed = F.when(is_array, F.from_json(text, CERTIFICATIONS_SCHEMA))
+    # The parser stops at the end of the first value. Inside another array it has to read on.
+    text = F.concat(F.lit("["), "advanced_practice_license_recognition_information", F.lit("]"))
+    outer = F.from_json(text, T.ArrayType(CERTIFICATIONS_SCHEMA))
+    parsed = F.when(F.size(outer) == 1, F.get(outer, F.lit(0)))
     exploded = misc.select("license_state", "license", "name_on_license",
                            F.posexplode(parsed).alias("pos", "cert"))
     return exploded.where(F.col("cert").isNotNull()).select(

@@ -127,6 +127,25 @@ class _Stopped(Exception):
     """Raised internally when a partial build reaches a step it was not asked to run."""
 
 
+def unfinished_run(warehouse: Warehouse) -> str | None:
+    """The build to resume: the last to land its raw tables, unless it is complete.
+
+    None if another run has published marts since then: finishing the build
+    would put older data in their place.
+    """
+    log = warehouse.log()
+    landed = (log.where((F.col("kind") == "step") & (F.col("name") == BUILD_STEPS[0]))
+              .orderBy(F.col("version").desc()).limit(1).collect())
+    if not landed:
+        return None
+    own = F.col("run_id").eqNullSafe(landed[0].run_id)
+    complete = own & (F.col("kind") == "step") & (F.col("name") == BUILD_STEPS[-1])
+    marts = F.col("name").isin(PUBLISHED["licenses"], PUBLISHED["practitioners"])
+    overtaken = ~own & (F.col("kind") == "table") & marts
+    later = log.where((F.col("version") > landed[0].version) & (complete | overtaken))
+    return landed[0].run_id if later.isEmpty() else None
+
+
 def build_report(spark: SparkSession, warehouse: Warehouse, run_id: str) -> DataFrame:
     """Row counts of the relations a run has published so far."""
     log = warehouse.log().where((F.col("kind") == "table") & (F.col("run_id") == run_id))
@@ -139,14 +158,17 @@ def export_by_state(licenses: DataFrame, warehouse: Warehouse, name: str = "expo
                     ) -> DataFrame:
     """Write the license mart as one folder per license state and report rows per folder.
 
-    The export is published as a new version and becomes visible whole;
-    NULL states go to the default partition. Rows are first hash-partitioned
+    The export is published as a new version and becomes visible whole.
+    Folders are named ``state=<code>``; the files keep ``license_state``
+    itself, so that reading them back cannot change it. NULL states go to the
+    default folder, and empty ones to ``state=(blank)``. Rows are first hash-partitioned
     by state and a deterministic bucket of the id, so each state is written
     by at most ``buckets`` tasks (bounded file counts) while a state holding
     a large share of the licenses still spreads over many tasks.
     """
     buckets = int(licenses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = F.pmod(F.xxhash64("id"), F.lit(buckets))
-    laid_out = licenses.repartition(buckets, "license_state", spread)
-    exported = warehouse.publish(laid_out, name, partition_by=["license_state"])
+    folder = F.when(F.col("license_state") == "", "(blank)").otherwise(F.col("license_state"))
+    laid_out = licenses.repartition(buckets, "license_state", spread).withColumn("state", folder)
+    exported = warehouse.publish(laid_out, name, partition_by=["state"])
     return exported.groupBy("license_state").agg(F.count(F.lit(1)).alias("row_count"))

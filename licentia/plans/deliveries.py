@@ -90,8 +90,9 @@ def resent_deliveries(feeds: dict[str, DataFrame], manifest: DataFrame) -> DataF
 
 def late_deliveries(manifest: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Deliveries received long after their extract, or after a newer extract arrived."""
-    day = F.datediff("extract_date", F.lit("1970-01-01"))
-    later = Window.partitionBy("feed").orderBy(day).rangeBetween(1, Window.unboundedFollowing)
+    # Newest extracts first: a frame that only grows is kept up in one pass.
+    age = F.datediff(F.lit("1970-01-01"), "extract_date")
+    later = Window.partitionBy("feed").orderBy(age).rangeBetween(Window.unboundedPreceding, -1)
     flagged = manifest.select(
         "delivery_id", "feed", "extract_date", "received_at",
         F.datediff(F.to_date("received_at"), "extract_date").alias("lag_days"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from licentia.functions import license_status, parse_date, surrogate_key
-from licentia.operators.relational import keep_first
+from licentia.operators.relational import keep_first, missing_from
 from licentia.plans.registry import (
     LICENSE_KEY,
     license_columns,
@@ -46,6 +46,13 @@ def dated_records(records_with_delivery: DataFrame, manifest: DataFrame) -> Data
 
 
 # -- current table -------------------------------------------------------------
+def pending_deliveries(dated: DataFrame, manifest: DataFrame, applied: DataFrame) -> DataFrame:
+    """(delivery_id, turn): the landed deliveries not yet applied, numbered in arrival order."""
+    landed = manifest.join(dated.select("delivery_id"), "delivery_id", "left_semi")
+    turn = F.row_number().over(Window.orderBy("received_at", "delivery_id"))
+    return missing_from(landed, applied, ["delivery_id"]).select("delivery_id", turn.alias("turn"))
+
+
 def merge_current(current: DataFrame | None, dated: DataFrame) -> DataFrame:
     """Merge dated, keyed records into the stored current records.
 
@@ -110,6 +117,20 @@ def licenses_as_of(history: DataFrame, as_of: str = DEFAULT_HISTORY_AS_OF) -> Da
                          ).select("id", "license_status", "expiration_date", "valid_from")
 
 
+def renewal_gaps(history: DataFrame) -> DataFrame:
+    """Times during which a license had expired before an extract showed it renewed.
+
+    A license is current through its greatest expiration date so far; whole
+    days between that and the start of a period with a later date are a gap.
+    """
+    dated = history.select("id", "valid_from", parse_date("expiration_date").alias("expires_on")).where("expires_on is not null")
+    earlier = Window.partitionBy("id").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    seen = dated.withColumn("expired_on", F.max("expires_on").over(earlier))
+    gap = F.datediff("valid_from", "expired_on") - 1
+    return seen.where((F.col("expires_on") >= F.col("valid_from")) & (gap >= 1)).select(
+        "id", "expired_on", F.col("valid_from").alias("renewed_on"), gap.alias("gap_days"))
+
+
 # -- record versions per license ------------------------------------------------------
 def license_version_summary(records: DataFrame) -> DataFrame:
     parsed = parse_date("expiration_date_raw")
@@ -196,6 +217,16 @@ LICENSE_STATUS_HISTORY_SQL = registry_sql(_DATED_CTES + """
 select id, license_status, expiration_date, valid_from, valid_to, valid_to is null as is_current from history
 """)
 
+LICENSE_RENEWAL_GAPS_SQL = registry_sql(_DATED_CTES + f"""
+, periods as (
+  select id, valid_from, {parse_sql('expiration_date')} as expires_on from history
+)
+select p.id, max(q.expires_on) as expired_on, p.valid_from as renewed_on,
+  cast(date_diff('day', max(q.expires_on), p.valid_from) - 1 as integer) as gap_days
+from periods p join periods q on q.id = p.id and q.valid_from < p.valid_from
+where p.expires_on >= p.valid_from group by p.id, p.valid_from having date_diff('day', max(q.expires_on), p.valid_from) > 1
+""")
+
 LICENSES_AS_OF_DATE_SQL = registry_sql(_DATED_CTES + """
 select id, license_status, expiration_date, valid_from from history
 where valid_from <= date '2025-06-30' and (valid_to is null or valid_to > date '2025-06-30')
