@@ -11,23 +11,32 @@ which keeps the groups of lines under one prefix token small. Rarity is read
 off a table of token counts with a fixed number of slots; tokens that share a
 slot share its count, which may put them later but never loses a match.
 
-Everything is built-in DataFrame functions. Texts are read where they lie:
-shuffles carry hashes, positions, and the tokens of lines that have a possible
-partner. A very common line is one row after the first aggregate, and its
-copies leave the similarity join before it starts.
+Shingles are hashed in tasks with numpy, a whole batch of lines at a time;
+Spark's built-in functions take about ten times as long for it. All counting,
+joining and removing is left to Spark. Texts are read where they lie: shuffles
+carry hashes, positions, and the tokens of lines that have a possible partner.
+A very common line is one row after the first aggregate, and its copies leave
+the similarity join before it starts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from licentia.sources.warehouse import checkpoint_dir
 
-_SLOTS = 1 << 12
+_SLOTS = 1 << 18
 _HASH_BITS = 56  # of a token; the bits above hold its rarity class
 _BROADCAST_ROWS = 2_000_000
 _COMMON = 1000  # a line is common if it is more than one in so many; there are fewer common lines than that
+_BYTES_AT_ONCE = 1 << 22
+_BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,37 +45,103 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim("text") != "").select("doc", "pos", F.xxhash64("text").alias("line"), "text")
 
 
-def _shingles(hashes: Column, words: int) -> Column:
-    """Hashes of the shingles of a line, given as an array of its words' hashes; missing words count as NULL."""
-    last = F.greatest(F.size(hashes) - words, F.lit(0))
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(words)]))
-
-
-def _hashed(lines: DataFrame) -> DataFrame:
-    """Replace each line's text by its words' hashes, worked out once."""
-    hashes = F.transform(F.split("text", " "), lambda w: F.xxhash64(w))
-    return lines.withColumn("text", F.explode(F.array(hashes)))
+def _powers(base: int, count: int) -> np.ndarray:
+    """1, base, base**2, ... modulo 2**64."""
+    powers = np.full(count, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
 
 
-def rarity_classes(lines: DataFrame, shingle_words: int) -> Column:
-    """The table of token counts: an array with the logarithm of each slot's count."""
-    places = _hashed(lines).select("text", F.explode(F.sequence(
-        F.lit(0), F.greatest(F.size("text") - shingle_words, F.lit(0)))).alias("i"))
-    token = F.xxhash64(*[F.get("text", F.col("i") + k) for k in range(shingle_words)])
-    level = F.least(F.floor(4 * F.log2(F.count(F.lit(1)) + 1)), F.lit(127)).alias("level")
-    table = [0] * _SLOTS
-    for row in places.groupBy(F.pmod(token, F.lit(_SLOTS)).alias("slot")).agg(level).toLocalIterator():
-        table[row["slot"]] = row["level"]
-    return F.expr(f"array({', '.join(map(str, table))})")
+def shingle_hashes(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first line, line, hash) of every shingle of a column of lines, some megabytes of whole lines at a time.
 
+    A shingle is ``words`` words between single blanks, or the whole of a
+    shorter line. Its hash is a polynomial in its bytes, taken from running
+    sums over the batch, with the bits mixed at the end.
+    """
+    column = column.cast(pa.large_binary())
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(at, at[first] + _BYTES_AT_ONCE, "right")) - 1)
+        text, edges = data[at[first]:at[last]], at[first:last + 1] - at[first]
+        blanks = np.flatnonzero(text == 32)
+        begins, ends = np.sort(np.append(edges[:-1], blanks + 1)), np.sort(np.append(edges[1:], blanks))
+        n_words = np.diff(np.searchsorted(blanks, edges)) + 1
+        n_shingles = np.maximum(n_words - words + 1, 1)
+        line = np.repeat(np.arange(last - first), n_shingles)
+        word = np.arange(len(line)) + np.repeat(np.cumsum(n_words - n_shingles) - (n_words - n_shingles), n_shingles)
+        begin, end = begins[word], ends[word + np.minimum(n_words, words)[line] - 1]
+        sums = np.append(np.uint64(0), np.cumsum(_BYTE_VALUES[text] * _powers(_BASE, len(text))))
+        found = (sums[end] - sums[begin]) * _powers(pow(_BASE, -1, 1 << 64), len(text) + 1)[begin]
+        for _ in range(2):
+            found = (found ^ (found >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        yield first, line, found ^ (found >> np.uint64(32))
+        first = last
+
+
+def rarity_classes(lines: DataFrame, shingle_words: int) -> np.ndarray:
+    """The table of token counts: the logarithm of each slot's count, one byte a slot."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_SLOTS, np.int64)
+        for batch in batches:
+            for _, _, hashes in shingle_hashes(batch.column(0), shingle_words):
+                counts += np.bincount((hashes % _SLOTS).astype(np.int64), minlength=_SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    counted = lines.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(_SLOTS, np.uint8)
+    table[counted["slot"].to_numpy()] = np.minimum(4 * np.log2(counted["n"].to_numpy() + 1), 127)
+    return table
+
+
+def _ordered_tokens(column: pa.Array, words: int, classes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(line, token, n, i): the distinct tokens of each line, rarest first, with their number and place."""
+    for first, line, hashes in shingle_hashes(column, words):
+        level = classes[(hashes % _SLOTS).astype(np.int64)].astype(np.int64)
+        token = level << _HASH_BITS | (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+        order = np.lexsort((token, line))
+        line, token = line[order], token[order]
+        new = np.append(True, (line[1:] != line[:-1]) | (token[1:] != token[:-1]))
+        line, token = line[new], token[new]
+        n = np.bincount(line)
+        yield first + line, token, n[line], np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
+
+
+def prefix_tokens(lines: DataFrame, similarity: float, shingle_words: int, classes: np.ndarray) -> DataFrame:
+    """(line, token, n, i): the tokens of each line that one of its matches must share."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line, token, n, i in _ordered_tokens(batch.column(1), shingle_words, classes):
+                early = i <= n - np.ceil(similarity * n - 1e-9)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(line[early])), pa.array(token[early]),
+                     pa.array(n[early].astype(np.int32)), pa.array(i[early].astype(np.int32))], ["line", "token", "n", "i"])
+
+    return lines.select("line", "text").mapInArrow(run, "line long, token long, n int, i int")
+
+
+def token_sets(lines: DataFrame, shingle_words: int, classes: np.ndarray) -> DataFrame:
+    """(line, first, marks, tokens): all tokens of each line, told apart by half their bits, which halves what a join moves.
+
+    ``marks`` has 64 bits, and every token turns one of them over; so two lines
+    differ in at least as many tokens as in marks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line, token, n, i in _ordered_tokens(batch.column(2), shingle_words, classes):
+                starts = np.flatnonzero(i == 0)
+                sets = pa.ListArray.from_arrays(pa.array(np.append(starts, len(i)).astype(np.int32)),
+                                                pa.array(token.astype(np.int32)))
+                marks = np.bitwise_xor.reduceat(np.left_shift(1, token >> 32 & 63), starts)
+                of = pa.array(line[starts])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(marks), sets],
+                                                 ["line", "first", "marks", "tokens"])
 
-def _tokens(hashes: Column, shingle_words: int, classes: Column) -> Column:
-    """A line's distinct tokens, rarest first; a generator of one row, so that later uses don't repeat the work."""
-    def keyed(token: Column) -> Column:
-        level = F.get(classes, F.pmod(token, F.lit(_SLOTS)).cast("int"))
-        return F.shiftleft(level.cast("long"), _HASH_BITS).bitwiseOR(token.bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
-
-    return F.explode(F.array(F.sort_array(F.array_distinct(F.transform(_shingles(hashes, shingle_words), keyed)))))
+    kind = lines.schema["first"].dataType.simpleString()
+    return lines.select("line", "first", "text").mapInArrow(run, f"line long, first {kind}, marks long, tokens array<int>")
 
 
 def _sized(table: DataFrame) -> DataFrame:
@@ -82,26 +157,20 @@ def near_lines(lines: DataFrame, firsts: DataFrame, similarity: float, shingle_w
     once = lines.join(F.broadcast(common), "line", "left").where(
         F.col("kept").isNull() | (F.struct("doc", "pos") == F.col("kept"))).select("line", "text")
     classes = rarity_classes(lines, shingle_words)
-    tokens = _hashed(once).select("line", _tokens(F.col("text"), shingle_words, classes).alias("tokens"))
-    size = F.size("tokens")
-    prefix = tokens.select("line", F.explode(
-        F.slice("tokens", F.lit(1), size - F.ceil(similarity * size - 1e-9).cast("int") + 1)).alias("token"))
     same = Window.partitionBy("token")
-    shared = (prefix.withColumn("others", F.min("line").over(same) != F.max("line").over(same))
-              .where("others").select("token", "line").distinct().checkpoint())
+    shared = (prefix_tokens(once, similarity, shingle_words, classes)
+              .withColumn("others", F.min("line").over(same) != F.max("line").over(same))
+              .where("others").drop("others").checkpoint())
 
     names = _sized(shared.select("line").distinct().join(firsts.select("line", "first"), "line"))
     texts = lines.join(names, "line").where(F.struct("doc", "pos") == F.col("first"))
-    sets = _hashed(texts).select("line", "first", _tokens(F.col("text"), shingle_words, classes).alias("tokens"))
-    # The tokens of two lines are told apart by half their bits, which halves what the join moves.
-    low = F.lit((1 << 31) - 1)
-    a = shared.join(sets, "line").withColumns({"n": size, "i": F.array_position("tokens", F.col("token")) - 1}).withColumn(
-        "tokens", F.transform("tokens", lambda t: t.bitwiseAND(low).cast("int")))
+    a = shared.join(token_sets(texts, shingle_words, classes).checkpoint(), "line")
     b = a.select(*[F.col(c).alias(f"b_{c}") for c in a.columns])
     needed = F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("b_n")) - 1e-9)
     return a.join(b, (F.col("token") == F.col("b_token")) & (F.col("b_first") < F.col("first"))
                   & (F.col("b_n") >= similarity * F.col("n")) & (F.col("n") >= similarity * F.col("b_n"))
                   & (F.least(F.col("n") - F.col("i"), F.col("b_n") - F.col("b_i")) >= needed - F.least("i", "b_i"))
+                  & (F.bit_count(F.col("marks").bitwiseXOR(F.col("b_marks"))) <= F.col("n") + F.col("b_n") - 2 * needed)
                   & (F.size(F.array_intersect("tokens", "b_tokens")) >= needed), "left_semi").select("line").distinct()
 
 
