@@ -364,6 +364,31 @@ def _dated(spark, source_dir):
                                  read_manifest(spark, source_dir))
 
 
+def _stored(spark, warehouse, name, schema=None):
+    """A stored table, or an empty one (None without a schema) if it was never written."""
+    try:
+        return warehouse.table(name)
+    except LookupError:
+        return spark.createDataFrame([], schema) if schema else None
+
+
+def _merge_pending(spark, source_dir, warehouse, dated, table, batch_size=None):
+    """Merge the deliveries neither applied to ``table`` nor withdrawn from it; return its records."""
+    checkpoint_dir(spark)
+    current = _stored(spark, warehouse, f"{table}.license_records")
+    applied = _stored(spark, warehouse, f"{table}.applied_deliveries", "delivery_id bigint")
+    withdrawn = _stored(spark, warehouse, f"{table}.withdrawn_deliveries", "delivery_id bigint")
+    pending = history.pending_deliveries(dated, read_manifest(spark, source_dir), applied.unionByName(withdrawn)).checkpoint()
+    count = pending.count()
+    size = batch_size or max(count, 1)
+    for start in range(0, count, size):
+        batch = pending.where(F.col("turn").between(start + 1, start + size)).select("delivery_id")
+        merged = history.merge_current(current, dated.join(batch, "delivery_id", "left_semi"))
+        current = warehouse.publish(merged, f"{table}.license_records")
+        applied = warehouse.publish(applied.unionByName(batch), f"{table}.applied_deliveries")
+    return history.merge_current(None, dated.limit(0)) if current is None else current
+
+
 def incremental_license_upsert(spark: SparkSession, source_dir: str, batch_size: int | None = None
                                ) -> DataFrame:
     """Merge the deliveries not yet applied into the stored current table, in arrival order.
@@ -373,24 +398,44 @@ def incremental_license_upsert(spark: SparkSession, source_dir: str, batch_size:
     re-applying a delivery would change nothing anyway.
     """
     warehouse = registry_warehouse(spark, source_dir)
-    checkpoint_dir(spark)
-    dated = _dated(spark, source_dir)
-    try:
-        current = warehouse.table("current.license_records")
-        applied = warehouse.table("current.applied_deliveries")
-    except LookupError:
-        current, applied = None, spark.createDataFrame([], "delivery_id bigint")
-    pending = history.pending_deliveries(dated, read_manifest(spark, source_dir), applied).checkpoint()
-    count = pending.count()
-    size = batch_size or max(count, 1)
-    for start in range(0, count, size):
-        batch = pending.where(F.col("turn").between(start + 1, start + size)).select("delivery_id")
-        merged = history.merge_current(current, dated.join(batch, "delivery_id", "left_semi"))
-        current = warehouse.publish(merged, "current.license_records")
-        applied = warehouse.publish(applied.unionByName(batch), "current.applied_deliveries")
-    if current is None:
-        current = history.merge_current(None, dated.limit(0))
-    return history.current_licenses(current)
+    return history.current_licenses(_merge_pending(spark, source_dir, warehouse, _dated(spark, source_dir), "current", batch_size))
+
+
+def withdraw_deliveries(spark: SparkSession, source_dir: str, delivery_ids: list[int] | None = None,
+                        table: str = "corrected") -> DataFrame:
+    """Take back bad deliveries: the current table as if they had never arrived.
+
+    Without ids, each feed's last arrived delivery goes. The job keeps a
+    current table of its own, so the uncorrected one stays for comparison;
+    ``table="current"`` corrects that one. Withdrawn deliveries are recorded,
+    so no later merge brings them back, and their rows are kept apart.
+    """
+    warehouse, dated = registry_warehouse(spark, source_dir), _dated(spark, source_dir)
+    current = _merge_pending(spark, source_dir, warehouse, dated, table)
+    if delivery_ids is None:
+        latest = history.newest_deliveries(read_manifest(spark, source_dir))
+    else:
+        latest = spark.createDataFrame([(i,) for i in delivery_ids], "delivery_id bigint")
+    earlier = _stored(spark, warehouse, f"{table}.withdrawn_deliveries", "delivery_id bigint")
+    withdrawn = warehouse.publish(earlier.unionByName(latest).distinct(), f"{table}.withdrawn_deliveries")
+    warehouse.publish(dated.join(withdrawn, "delivery_id", "left_semi"), f"{table}.withdrawn_records")
+    # All withdrawn deliveries are taken out again, in case an earlier call stopped after recording its own.
+    corrected = history.without_deliveries(current, dated, withdrawn, withdrawn)
+    return history.current_licenses(warehouse.publish(corrected, f"{table}.license_records"))
+
+
+def license_change_feed(spark: SparkSession, source_dir: str, since: str = history.DEFAULT_SYNCED_TO) -> DataFrame:
+    """What changed in the current license table by deliveries that arrived after the day ``since``.
+
+    Every sync is a version of the table ``changes.licenses``; ``changes.served``
+    holds the last arrival it covers, from which the next sync can start.
+    """
+    warehouse, dated, manifest = registry_warehouse(spark, source_dir), _dated(spark, source_dir), read_manifest(spark, source_dir)
+    known = dated.join(manifest.where(F.to_date("received_at") <= F.lit(since).cast("date")), "delivery_id", "left_semi")
+    before, after = (history.current_licenses(history.merge_current(None, d)) for d in (known, dated))
+    changes = warehouse.publish(history.license_changes(before, after), "changes.licenses")
+    warehouse.publish(manifest.agg(F.max("received_at").alias("served_to")), "changes.served")
+    return changes
 
 
 def license_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,6 +491,11 @@ def practitioner_active_states_normalized(spark: SparkSession, source_dir: str)
     return people.practitioner_active_states_normalized(_records(spark, source_dir))
 
 
+def disciplined_but_active_elsewhere(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People disciplined in one state who hold an Active license in another."""
+    return people.disciplined_but_active_elsewhere(read_feeds(spark, source_dir))
+
+
 # -- linkage and estimates ------------------------------------------------------------
 def practitioner_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licenses grouped into people through shared numbers or name and birth year,

@@ -29,6 +29,7 @@ from licentia.plans.registry_sql import (
     key_sql,
     parse_sql,
     registry_sql,
+    state_code_sql,
     status_sql,
 )
 
@@ -38,6 +39,11 @@ CURRENT_COLUMNS = ("id", "license_state", "license_number", "license_type", "lic
                    "issue_date", "expiration_date", "practitioner_full_name", "state_source",
                    "as_of_extract")
 
+# What a subscriber of the current table is told about, and the day up to which one was last served.
+COMPARED_COLUMNS = ("license_state", "license_number", "license_type", "license_status", "issue_date",
+                    "expiration_date", "practitioner_full_name", "state_source")
+DEFAULT_SYNCED_TO = "2025-12-31"
+
 
 def dated_records(records_with_delivery: DataFrame, manifest: DataFrame) -> DataFrame:
     """License records with their delivery's extract date and the logical key parts."""
@@ -71,6 +77,34 @@ def current_licenses(current: DataFrame) -> DataFrame:
     return published.select(*CURRENT_COLUMNS)
 
 
+def newest_deliveries(manifest: DataFrame) -> DataFrame:
+    """(delivery_id): the delivery of each feed that arrived last."""
+    newest = F.max(F.struct("received_at", "delivery_id"))["delivery_id"]
+    return manifest.groupBy("feed").agg(newest.alias("delivery_id")).select("delivery_id")
+
+
+def without_deliveries(current: DataFrame, dated: DataFrame, withdrawn: DataFrame, latest: DataFrame) -> DataFrame:
+    """The current records as if the ``withdrawn`` deliveries had never arrived.
+
+    Only licenses with a record in one of the ``latest`` of them are worked
+    out again, from the records that remain.
+    """
+    touched = dated.join(latest, "delivery_id", "left_semi").select(*LICENSE_KEY).distinct()
+    remaining = missing_from(dated, withdrawn, ["delivery_id"]).join(touched, list(LICENSE_KEY), "left_semi")
+    return missing_from(current, touched, list(LICENSE_KEY)).unionByName(merge_current(None, remaining))
+
+
+def license_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Licenses of ``after`` that ``before`` lacks or shows differently, with the names of the changed columns."""
+    old = before.select(F.col("id").alias("old_id"), *[F.col(c).alias(f"old_{c}") for c in COMPARED_COLUMNS])
+    known = F.col("old_id").isNotNull()
+    changed = F.concat_ws(", ", *[F.when(known & ~F.col(c).eqNullSafe(F.col(f"old_{c}")), c) for c in COMPARED_COLUMNS])
+    return (after.join(old, F.col("id") == F.col("old_id"), "left").withColumn("changed_columns", changed)
+            .where(~known | (F.col("changed_columns") != ""))
+            .select("id", F.when(known, "update").otherwise("insert").alias("change_type"), "changed_columns",
+                    *CURRENT_COLUMNS[1:]))
+
+
 # -- status history ---------------------------------------------------------------
 def snapshots(dated: DataFrame) -> DataFrame:
     """The surviving record per logical key and extract date."""
@@ -242,24 +276,34 @@ from moves m join licenses_mart l on m.id = l.id
 where m.from_status is not null group by all
 """)
 
-INCREMENTAL_LICENSE_UPSERT_SQL = registry_sql(f"""
-, dated as (
-  select a.*, f.extract_date, {', '.join(f'{e} as k{i}' for i, e in enumerate(LICENSE_KEY_SQL))}
-  from all_licenses_d a join feed_deliveries f on a.delivery_id = f.delivery_id
+def _current_sql(name: str, deliveries: str = "true") -> str:
+    """CTEs ending in ``name``, the current table made of the deliveries that meet a condition."""
+    return f"""
+, {name}_ranked as (
+  select a.*, f.extract_date, row_number() over (partition by {', '.join(LICENSE_KEY_SQL)} order by extract_date desc, {SURVIVOR_ORDER}) as rn
+  from all_licenses_d a join feed_deliveries f on a.delivery_id = f.delivery_id where {deliveries}
 ),
-ranked as (
-  select *, row_number() over (partition by k0, k1, k2, k3 order by extract_date desc, {SURVIVOR_ORDER}) as rn
-  from dated
+{name} as (
+  select {key_sql(*LICENSE_KEY_SQL)} as id, {state_code_sql('state')} as license_state,
+    state_license_number as license_number, {LICENSE_KEY_SQL[3]} as license_type,
+    {status_sql('license_status_raw')} as license_status, original_issue_date_raw as issue_date,
+    expiration_date_raw as expiration_date, practitioner_full_name, state_source, extract_date as as_of_extract
+  from {name}_ranked where rn = 1
 )
-select {key_sql('k0', 'k1', 'k2', 'k3')} as id,
-  case when upper(state) in ('CA', 'CALIFORNIA', 'CALIFORNIA-RN') then 'CA'
-       when upper(state) in ('MA', 'MASSACHUSETTS') then 'MA'
-       when upper(state) in ('WA', 'WASHINGTON') then 'WA' else state end as license_state,
-  state_license_number as license_number, k3 as license_type,
-  {status_sql('license_status_raw')} as license_status, original_issue_date_raw as issue_date,
-  expiration_date_raw as expiration_date, practitioner_full_name, state_source,
-  extract_date as as_of_extract
-from ranked where rn = 1
+"""
+
+
+INCREMENTAL_LICENSE_UPSERT_SQL = registry_sql(_current_sql("licenses_now") + "select * from licenses_now")
+
+WITHDRAW_DELIVERIES_SQL = registry_sql(_current_sql("remaining", """f.delivery_id not in (
+    select last(delivery_id order by received_at, delivery_id) from feed_deliveries group by feed)""") + "select * from remaining")
+
+_CHANGED_SQL = ", ".join(f"case when n.{c} is distinct from o.{c} then '{c}' end" for c in COMPARED_COLUMNS)
+LICENSE_CHANGE_FEED_SQL = registry_sql(
+    _current_sql("before", f"received_at::date <= date '{DEFAULT_SYNCED_TO}'") + _current_sql("after") + f"""
+select n.id, case when o.id is null then 'insert' else 'update' end as change_type,
+  case when o.id is null then '' else concat_ws(', ', {_CHANGED_SQL}) end as changed_columns, n.* exclude (id)
+from after n left join before o on n.id = o.id where o.id is null or concat_ws(', ', {_CHANGED_SQL}) <> ''
 """)
 
 

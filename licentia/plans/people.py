@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from licentia.functions import license_status
-from licentia.functions.text import distinct_list, state_code
-from licentia.operators.relational import enrich
+from licentia.functions import canon, license_status
+from licentia.functions.text import distinct_list, is_blank, state_code
+from licentia.operators.relational import enrich, union_all
 from licentia.plans.linkage import name_key
 from licentia.plans.registry import license_columns, license_survivors, practitioners_mart, with_practitioner_id
-from licentia.plans.registry_sql import PID_SQL, canon_sql, key_sql, registry_sql, state_code_sql, status_sql
+from licentia.plans.registry_sql import PID_SQL, canon_sql, full_name_sql, key_sql, registry_sql, state_code_sql, status_sql
+from licentia.plans.staging import feed_spec, stage
 
 
 def licenses_with_practitioner(records: DataFrame) -> DataFrame:
@@ -27,22 +29,47 @@ def licenses_with_practitioner(records: DataFrame) -> DataFrame:
         "practitioner_id", "practitioner_license_types", "authorized_to_practice_in")
 
 
-def practitioner_active_states_normalized(records: DataFrame) -> DataFrame:
-    """People with records in two or more states, and the states where one of them is Active.
+def _people(records: DataFrame, *more: Column) -> DataFrame:
+    """(name_key, birth_year, code, active) and more for each record with a name and a known state.
 
     A person is a name, whatever its word order and initials, and a birth year
-    (0 if unknown). States without a code are left out.
+    (0 if unknown).
     """
     code = state_code(F.trim("state"), otherwise=None)
     people = records.select(name_key("practitioner_full_name").alias("name_key"),
                             F.coalesce("birth_year", F.lit(0)).alias("birth_year"), code.alias("code"),
-                            (license_status("license_status_raw") == "Active").alias("active"))
-    return (people.where((F.col("name_key") != "") & F.col("code").isNotNull()).groupBy("name_key", "birth_year")
+                            (license_status("license_status_raw") == "Active").alias("active"), *more)
+    return people.where((F.col("name_key") != "") & F.col("code").isNotNull())
+
+
+def practitioner_active_states_normalized(records: DataFrame) -> DataFrame:
+    """People with records in two or more states, and the states where one of them is Active."""
+    return (_people(records).groupBy("name_key", "birth_year")
             .agg(F.min("code").alias("least"), F.max("code").alias("greatest"), distinct_list("code").alias("licensed_in"),
                  distinct_list("code", where=F.col("active")).alias("active_in"))
             .where("least < greatest").drop("least", "greatest"))
 
 
+def disciplined_but_active_elsewhere(raw: dict[str, DataFrame]) -> DataFrame:
+    """People with a disciplined record in one state and an Active one in another, with all such states.
+
+    Discipline is a suspended or revoked status, a Massachusetts revocation
+    date or compliance action, or an action taken in Washington, however old.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (
+        "state", "license_status_raw", "practitioner_full_name", "revoked_date", "compliance_actions", "ActionTaken")]
+        + [T.StructField("birth_year", T.IntegerType())])
+    records = union_all([stage(df, feed_spec(feed), schema=schema) for feed, df in raw.items()])
+    disciplined = (F.coalesce(canon("license_status_raw").isin("SUSPENDED", "S", "REVOKED"), F.lit(False))
+                   | ~is_blank("revoked_date") | ~is_blank("compliance_actions") | (canon("ActionTaken") == "YES"))
+    marked = _people(records, disciplined.alias("disciplined")).where("active or disciplined")
+    return (marked.groupBy("name_key", "birth_year")
+            .agg(F.min("code").alias("least"), F.max("code").alias("greatest"),
+                 distinct_list("code", where=F.col("disciplined")).alias("disciplined_in"),
+                 distinct_list("code", where=F.col("active")).alias("active_in"))
+            .where("least < greatest and disciplined_in != '' and active_in != ''").drop("least", "greatest"))
+
+
 # -- reference SQL -------------------------------------------------------------
 LICENSES_WITH_PRACTITIONER_SQL = registry_sql(f"""
 select {key_sql('r.k0', 'r.k1', 'r.k2', 'r.k3')} as id, {state_code_sql('r.state')} as license_state, r.state_license_number as license_number,
@@ -51,15 +78,34 @@ select {key_sql('r.k0', 'r.k1', 'r.k2', 'r.k3')} as id, {state_code_sql('r.state
 from (select *, {PID_SQL} as pid from licenses_ranked where rn = 1) r left join practitioners_mart p on p.id = r.pid
 """)
 
+_NAME_KEY_SQL = f"""array_to_string(list_sort(list_filter(string_split(
+  regexp_replace({canon_sql('practitioner_full_name')}, '[,.]', '', 'g'), ' '), lambda w: length(w) >= 2)), ' ')"""
+_PERSON_SQL = f"""{_NAME_KEY_SQL} as name_key, coalesce(birth_year, 0) as birth_year,
+  {state_code_sql("trim(state, ' ')", 'null')} as code, {status_sql('license_status_raw')} = 'Active' as active"""
+
 PRACTITIONER_ACTIVE_STATES_NORMALIZED_SQL = registry_sql(f"""
-, people as (
-  select array_to_string(list_sort(list_filter(string_split(
-      regexp_replace({canon_sql('practitioner_full_name')}, '[,.]', '', 'g'), ' '), lambda w: length(w) >= 2)), ' ') as name_key,
-    coalesce(birth_year, 0) as birth_year, {state_code_sql("trim(state, ' ')", 'null')} as code,
-    {status_sql('license_status_raw')} = 'Active' as active
-  from all_licenses
-)
+, people as (select {_PERSON_SQL} from all_licenses)
 select name_key, birth_year, string_agg(distinct code, ', ' order by code) as licensed_in,
   coalesce(string_agg(distinct code, ', ' order by code) filter (active), '') as active_in
 from people where name_key <> '' and code is not null group by all having count(distinct code) > 1
 """)
+
+DISCIPLINED_BUT_ACTIVE_ELSEWHERE_SQL = registry_sql(f"""
+, records as (
+  select state, practitioner_full_name, birth_year, license_status_raw, false as action from all_licenses
+  union all
+  select 'MA', licensee_name, null, status, trim(coalesce(revoked_date, ''), ' ') <> '' or trim(coalesce(compliance_actions, ''), ' ') <> ''
+  from massachusetts
+  union all
+  select 'WA', {full_name_sql('FirstName', 'MiddleName', 'LastName')}, BirthYear, Status, {canon_sql('ActionTaken')} = 'YES'
+  from washington
+),
+people as (
+  select {_PERSON_SQL}, action or {canon_sql('license_status_raw')} in ('SUSPENDED', 'S', 'REVOKED') as disciplined from records
+),
+named as (select distinct * from people where name_key <> '' and code is not null)
+select d.name_key, d.birth_year, string_agg(distinct d.code, ', ' order by d.code) as disciplined_in,
+  string_agg(distinct a.code, ', ' order by a.code) as active_in
+from named d join named a on d.name_key = a.name_key and d.birth_year = a.birth_year and d.disciplined and a.active
+group by all having bool_or(d.code <> a.code)
+""")

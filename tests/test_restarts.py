@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from feed_rows import make_feed
 from licentia import jobs
-from licentia.plans import aggregator, build
-from licentia.sources.feeds import FEEDS, MANIFEST, feed_schema
+from licentia.plans import aggregator, build, history
+from licentia.sources.feeds import FEEDS, MANIFEST, feed_schema, read_manifest
 from licentia.sources.warehouse import Warehouse
 from licentia.streaming import ingest
 
@@ -95,3 +95,13 @@ def test_certifications_are_whole_json_arrays(spark):
         {"license": str(i), "advanced_practice_license_recognition_information": t} for i, t in enumerate(texts)])
     got = [(r.license, r.position, r.focus_specialty) for r in aggregator.certification_details(misc).collect()]
     assert sorted(got) == [("0", 1, "Family"), ("1", 1, "Family"), ("1", 2, "Family")]
+
+
+def test_withdrawing_deliveries_again_or_in_turns_changes_nothing(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    last = [r[0] for r in history.newest_deliveries(read_manifest(spark, source)).collect()]
+    want = sorted(map(str, jobs.withdraw_deliveries(spark, source, table="at_once").collect()))
+    jobs.withdraw_deliveries(spark, source, last[:2], table="in_turns")
+    jobs.withdraw_deliveries(spark, source, [*last[1:], -1], table="in_turns")
+    again = jobs.withdraw_deliveries(spark, source, last[:1], table="in_turns")
+    assert sorted(map(str, again.collect())) == want
