@@ -12,7 +12,7 @@ off a table of token counts with a fixed number of slots; tokens that share a
 slot share its count, which may put them later but never loses a match.
 
 Shingles are hashed in tasks with numpy, a whole batch of lines at a time;
-Spark's built-in functions take about ten times as long for it. All counting,
+Spark's built-in functions take several times as long for it. All counting,
 joining and removing is left to Spark. Texts are read where they lie: shuffles
 carry hashes, positions, and the tokens of lines that have a possible partner.
 A very common line is one row after the first aggregate, and its copies leave
