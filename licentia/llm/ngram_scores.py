@@ -1,10 +1,10 @@
 """How expected a document's wording is, by Stupid Backoff over the corpus's own bigrams.
 
 A word scores the share of its bigram among the occurrences of the word before
-it; if the bigram is not in the table, the word's own share of the corpus times
-a back-off factor (Brants et al., *Large Language Models in Machine
-Translation*). Bigrams seen once are left out of the table, as is usual: every
-bigram of a document is in its corpus at least once, by that document itself.
+it; a word without a counted bigram, its own share of the corpus times a
+back-off factor (Brants et al., *Large Language Models in Machine
+Translation*). Every bigram counts, however rare. A document is part of its
+corpus, so all its bigrams are counted and only its first word is backed off.
 
 Everything is relational: the count tables are aggregates partitioned by the
 hash of the n-gram, the documents' n-grams are exploded and joined to them, and
@@ -42,14 +42,13 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4, id_col: str = "doc_id"
     grams = bigrams(docs)
     words = grams.groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = words.agg(F.sum("n")).first()[0] or 1
-    pairs = grams.where("gram is not null").groupBy("gram", "before").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = pairs.join(words.select(F.col("word").alias("before"), F.col("n").alias("all")), "before").groupBy("gram").agg(
-        F.max(F.log(F.col("n") / F.col("all"))).alias("seen"))
-    alone = words.select("word", F.log(F.col("n") * backoff / total).alias("alone"))
-    uses = grams.groupBy("id", "gram", "word").agg(F.count(F.lit(1)).alias("uses"))
-    scored = uses.join(pairs, "gram", "left").join(alone, "word")
-    sums = scored.groupBy("id").agg(F.sum("uses").alias("words"), F.sum(
-        F.col("uses") * F.coalesce("seen", "alone")).alias("sum"))
+    pairs = grams.where("gram is not null").groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("before").alias("before"))
+    pairs = pairs.join(words.select(F.col("word").alias("before"), F.col("n").alias("all")), "before").select(
+        "gram", F.log(F.col("n") / F.col("all")).alias("log"))
+    alone = words.select("word", F.log(F.col("n") * backoff / total).alias("log"))
+    scored = grams.where("gram is not null").select("id", "gram").join(pairs, "gram").select("id", "log").union(
+        grams.where("gram is null").select("id", "word").join(alone, "word").select("id", "log"))
+    sums = scored.groupBy("id").agg(F.count(F.lit(1)).alias("words"), F.sum("log").alias("sum"))
     sums = sums.withColumnRenamed("id", "_id")
     return (docs.select("id").distinct().join(sums, F.col("id").eqNullSafe(F.col("_id")), "left")
             .select(F.col("id").alias(id_col), F.coalesce("words", F.lit(0)).alias("words"),

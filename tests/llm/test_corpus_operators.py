@@ -268,12 +268,19 @@ def test_backoff_scores(spark):
     pairs = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
     got = {r["doc_id"]: (r["words"], r["score"]) for r in ngram_scores.backoff_scores(docs).collect()}
     for i, ws in words.items():
-        scores = [np.log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / single.total())
+        scores = [np.log(pairs[p] / single[p[0]] if pairs[p] else 0.4 * single[p[1]] / single.total())
                   for p in zip([None, *ws], ws)]
         assert got[i] == (len(ws), pytest.approx(np.mean(scores)) if ws else None)
     assert ngram_scores.backoff_scores(docs.limit(0)).count() == 0
 
 
+def test_a_bigram_seen_once_scores_its_share(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "a c")], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in ngram_scores.backoff_scores(docs).collect()}
+    first = np.log(0.4 * 3 / 6)
+    assert got == {1: pytest.approx((first + np.log(1 / 3)) / 2), **dict.fromkeys((2, 3), pytest.approx((first + np.log(2 / 3)) / 2))}
+
+
 def shingles(line, n=5):
     words = line.split(" ")
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))}
