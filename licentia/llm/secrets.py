@@ -5,7 +5,9 @@ tokenizer's vocabulary holds the pieces of ordinary words, so ordinary text
 needs one token for several characters, while a random string falls apart into
 tokens of one or two. Long strings with few characters per token are reported
 unless they are digests of a known length or identifiers (UUIDs, numbers,
-words joined by separators), which are random-looking but no secrets.
+words joined by separators), which are random-looking but no secrets. Words
+have one case, a capital or camel case; other letters are tested like the rest,
+and so is every run of letters that is long enough to be a secret by itself.
 """
 
 from __future__ import annotations
@@ -31,11 +33,12 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+_WORD = r"(?:[A-Z]{1,15}|[A-Z]?[a-z]{1,15}(?:[A-Z][a-z]{2,15})*|[0-9]+)"
 # Digests in hex (MD5, SHA-1, SHA-2 family), UUIDs, and words or numbers joined by separators.
 _KNOWN = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[+/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*|[+/_=-]+)")
+    rf"|(?!.*[A-Za-z]{{20}})[+/_=-]*{_WORD}(?:[+/_=-]+{_WORD})*[+/_=-]*|[+/_=-]+)")
 
 # The split pattern that belongs to the byte-level rank files.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -51,6 +51,18 @@ def test_secrets_match_the_plain_patterns(spark):
     assert got[6] == [("random", 2, 27)]
 
 
+def test_random_letters_are_no_identifier():
+    # Made-up keys, for this test only.
+    keys = ["qZrKvTxWbLmJpYcNhGdFsQzRkVtXwBlMjPyCnHgD", "xqzvkwjpfhgbtmrdlcny", "QZXKVWJPTBMRDLCNYGHF", "hGtRwQpLzX-kJvBnMcXzQ-82731",
+            "qZrKvTxWbLmJpYcNhGdF=="]
+    # Ordinary identifiers, some of which need a token for every other character.
+    names = ["how-to-bake-a-cake-at-home", "DB_PWD_MGR_CFG_SVC_URL_ID", "usr/lib/x/y/z/a/b/c/d", "a/b/c/d/getUserName/e/f", "2024-01-01-12-30-45",
+             "getElementsByTagNameNS", "Donaudampfschifffahrt", "-" * 30, "----- Title ------------"]
+    vocabulary = os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken"
+    assert [secrets.spans_in(f"see {k} here", vocabulary) for k in keys] == [[("random", 4, 4 + len(k))] for k in keys]
+    assert [n for n in names if secrets.spans_in(f"see {n} here", vocabulary)] == []
+
+
 def test_streamed_duplicates(spark, tmp_path):
     rows = [(1, "Same text"), (5, "same TEXT"), (3, None), (4, ""), (9, "É"), (8, "é"), (2, "same text")]
     table = str(tmp_path / "docs")
