@@ -43,7 +43,8 @@ def index_texts(spark: SparkSession, path: str, state_dir: str,
     taken up where it stood.
     """
     exact = f"{path[:-1]}[{path[-1]}]"  # as a pattern, so that the path may also name a single file
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(exact)
+    # By default a stream passes over new files that are a week older than the newest one it has read.
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "100000d").parquet(exact)
     place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
     state = (stream.select(F.sha2(normalised(F.col(text_col)), 256).alias("digest"),
                            F.struct(F.col(id_col).alias("id"), place.alias("place")).alias("held"))

@@ -79,6 +79,17 @@ def test_streamed_duplicates(spark, tmp_path):
     assert "docs/part-" in later[7]["kept_at"] and later[6]["kept_at"] is None
 
 
+def test_streamed_duplicates_in_a_later_file_with_an_old_date(spark, tmp_path):
+    table, state = tmp_path / "docs", str(tmp_path / "state")
+    spark.createDataFrame([(1, "same")], "doc_id long, text string").write.parquet(str(table))
+    stream_dedup.index_texts(spark, str(table), state)
+    known = set(table.glob("part-*"))
+    spark.createDataFrame([(2, "same")], "doc_id long, text string").write.mode("append").parquet(str(table))
+    for part in set(table.glob("part-*")) - known:
+        os.utime(part, (10**9, 10**9))
+    assert [(r["keep_id"], r["copies"]) for r in stream_dedup.index_texts(spark, str(table), state).collect()] == [(2, 2)]
+
+
 def test_simhash_fingerprint_is_the_bit_majority():
     words = "a b C d e f".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).lower(), 42) for i in range(3)]
