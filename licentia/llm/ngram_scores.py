@@ -1,10 +1,11 @@
-"""How expected a document's wording is, by Stupid Backoff over the corpus's own bigrams.
+"""How expected a document's wording is, by Stupid Backoff over the corpus's own n-grams.
 
-A word scores the share of its bigram among the occurrences of the word before
-it; a word without a counted bigram, its own share of the corpus times a
+A word scores the share of its n-gram among the occurrences of the words before
+it; a word without a counted n-gram, its own share of the corpus times a
 back-off factor (Brants et al., *Large Language Models in Machine
-Translation*). Every bigram counts, however rare. A document is part of its
-corpus, so all its bigrams are counted and only its first word is backed off.
+Translation*). Every n-gram counts, however rare. A document is part of its
+corpus, so all its n-grams are counted and only its first word is backed off;
+the next words have shorter n-grams, from the start of the document.
 
 Everything is relational: the count tables are aggregates partitioned by the
 hash of the n-gram, the documents' n-grams are exploded and joined to them, and
@@ -17,37 +18,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licentia.sources.warehouse import checkpoint_dir
 
+def ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """(id, grams) for each word: the n-grams that end with it, shortest first, up to ``order`` words.
 
-def bigrams(docs: DataFrame) -> DataFrame:
-    """(id, before, word, gram): hashes of each word, the word before it (NULL for the first) and the two together."""
+    Each is a hash, ``gram``, with that of its words but the last, ``before`` (NULL for a single word).
+    """
     words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ")
     places = docs.select("id", F.explode(F.array(words)).alias("w")).where("w[0] != ''")
     places = places.select("id", "w", F.explode(F.sequence(F.lit(0), F.size("w") - 1)).alias("i"))
-    word, before = F.get("w", F.col("i")), F.get("w", F.col("i") - 1)
-    return places.select("id", F.when(F.col("i") > 0, F.xxhash64(before)).alias("before"), F.xxhash64(word).alias("word"),
-                         F.when(F.col("i") > 0, F.xxhash64(before, word)).alias("gram"))
+
+    def words_back(first: int, last: int) -> F.Column:
+        return F.xxhash64(*[F.get("w", F.col("i") - k) for k in range(first, last - 1, -1)])
+
+    grams = F.array(*[F.struct(words_back(k, 0).alias("gram"), (words_back(k, 1) if k else F.lit(None).cast("long"))
+                               .alias("before")) for k in range(order)])
+    return places.select("id", F.slice(grams, F.lit(1), F.least(F.col("i") + 1, F.lit(order))).alias("grams"))
 
 
-def backoff_scores(docs: DataFrame, backoff: float = 0.4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def backoff_scores(docs: DataFrame, backoff: float = 0.4, id_col: str = "doc_id", text_col: str = "text",
+                   order: int = 2) -> DataFrame:
     """(``id_col``, words, score) for every document: the mean log score of its words, at most 0.
 
+    ``order`` is the number of words in the longest n-grams, at least 2.
     Documents without words (NULL, empty or blank) have 0 words and a NULL
     score. Rows with equal ids are scored together and give one row, as do
     rows with a NULL id. Other columns are ignored.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    grams = bigrams(docs)
-    words = grams.groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    total = words.agg(F.sum("n")).first()[0] or 1
-    pairs = grams.where("gram is not null").groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("before").alias("before"))
-    pairs = pairs.join(words.select(F.col("word").alias("before"), F.col("n").alias("all")), "before").select(
-        "gram", F.log(F.col("n") / F.col("all")).alias("log"))
-    alone = words.select("word", F.log(F.col("n") * backoff / total).alias("log"))
-    scored = grams.where("gram is not null").select("id", "gram").join(pairs, "gram").select("id", "log").union(
-        grams.where("gram is null").select("id", "word").join(alone, "word").select("id", "log"))
+    grams = ngrams(docs, order)
+    total = grams.count() or 1
+    counts = grams.select(F.inline("grams")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("before").alias("before"))
+    contexts = ngrams(docs, order - 1).select(F.inline("grams")).groupBy(F.col("gram").alias("before")).agg(
+        F.count(F.lit(1)).alias("all"))
+    shares = counts.where("before is not null").join(contexts, "before").select("gram", F.log(F.col("n") / F.col("all")).alias("log"))
+    shares = shares.union(counts.where("before is null").select("gram", F.log(F.col("n") * backoff / total)))
+    scored = grams.select("id", F.element_at("grams", -1)["gram"].alias("gram")).join(shares, "gram")
     sums = scored.groupBy("id").agg(F.count(F.lit(1)).alias("words"), F.sum("log").alias("sum"))
     sums = sums.withColumnRenamed("id", "_id")
     return (docs.select("id").distinct().join(sums, F.col("id").eqNullSafe(F.col("_id")), "left")

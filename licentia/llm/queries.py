@@ -22,6 +22,7 @@ BLOCKED_WORDS = ("adult", "casino", "escort", "gambling", "poker", "porn", "sex"
 
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS, MAX_DISTANCE = 4, 4
+NGRAM_WORDS = 3
 
 # The largest source is crawled, the others are curated.
 CRAWLED_SOURCES = ("src0",)
@@ -68,8 +69,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wording_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's mean log score under the corpus's own bigram counts."""
-    return ngram_scores.backoff_scores(_table(spark, folder, "documents"))
+    """Every document's mean log score under the corpus's own trigram counts."""
+    return ngram_scores.backoff_scores(_table(spark, folder, "documents"), order=NGRAM_WORDS)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

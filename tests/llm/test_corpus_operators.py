@@ -304,6 +304,19 @@ def test_a_bigram_seen_once_scores_its_share(spark):
     assert got == {1: pytest.approx((first + np.log(1 / 3)) / 2), **dict.fromkeys((2, 3), pytest.approx((first + np.log(2 / 3)) / 2))}
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_ngrams_tell_word_order(spark, order):
+    texts = ["a b c d", "a b c d e", "x b c y", "b", "c a b", "a b a b a"]
+    words = [t.split() for t in texts]
+    seen = Counter(tuple(ws[i:i + n]) for ws in words for n in range(1, order + 1) for i in range(len(ws) - n + 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in ngram_scores.backoff_scores(docs, order=order).collect()}
+    for doc_id, ws in enumerate(words):
+        grams = [tuple(ws[max(0, i - order + 1):i + 1]) for i in range(1, len(ws))]
+        logs = [np.log(0.4 * seen[ws[0],] / sum(map(len, words))), *[np.log(seen[g] / seen[g[:-1]]) for g in grams]]
+        assert got[doc_id] == pytest.approx(np.mean(logs))
+
+
 def shingles(line, n=5):
     words = line.split(" ")
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))}
