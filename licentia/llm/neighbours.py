@@ -7,7 +7,8 @@ table is filed under its likeliest part; a query visits its likeliest parts
 and ranks their vectors by exact cosine.
 
 How many parts a query visits is measured, not guessed: the smallest number
-that finds ``recall`` of the true neighbours of sampled vectors.
+that finds ``recall`` of the true neighbours of sampled vectors. Where these
+parts hold too few vectors, the query goes on to its next ones.
 """
 
 from __future__ import annotations
@@ -114,19 +115,29 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 5, parts: int = 16,
     router = train_router(np.array(sample.tolist(), float), parts, recall, k)
     kind = vectors.schema["id"].dataType.simpleString()
 
-    def route(visits: int):
+    def route(held: np.ndarray | None = None):
+        """Add each vector's likeliest part; with the number of vectors ``held`` by each part, all that a query visits."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    found = router.parts(np.array(batch.column(1).to_pylist(), float))[:, :visits]
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.tolist(), pa.list_(pa.int32()))],
+                    found = router.parts(np.array(batch.column(1).to_pylist(), float))
+                    visits = np.ones(len(found), int)
+                    if held is not None:  # rows with the query's own id are no candidates
+                        others = np.cumsum(held[found], axis=1) - batch.column(2).to_numpy()[:, None]
+                        visits = np.maximum(router.visits, (others < k).sum(axis=1) + 1)
+                    parts = [row[:n] for row, n in zip(found.tolist(), visits)]
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(parts, pa.list_(pa.int32()))],
                                                      ["id", "vector", "parts"])
         return run
 
     schema = f"id {kind}, vector array<double>, parts array<int>"
-    filed = vectors.mapInArrow(route(1), schema).select("id", "vector", F.col("parts")[0].alias("part")).checkpoint()
+    filed = vectors.mapInArrow(route(), schema).select("id", "vector", F.col("parts")[0].alias("part")).checkpoint()
     asked = vectors.withColumnRenamed("id", id_col).where(queries).withColumnRenamed(id_col, "id")
-    asked = asked.mapInArrow(route(router.visits), schema).select("id", "vector", F.explode("parts").alias("part"))
+    asked = asked.join(asked.groupBy("id").agg(F.count(F.lit(1)).alias("own")), "id")
+    held = np.zeros(router.weights.shape[1], int)
+    for part, n in filed.groupBy("part").count().collect():
+        held[part] = n
+    asked = asked.mapInArrow(route(held), schema).select("id", "vector", F.explode("parts").alias("part"))
 
     def blocks(table: DataFrame) -> DataFrame:
         return table.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n"))

@@ -200,6 +200,16 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(table.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_queries_in_a_small_part_go_on_to_others(spark, monkeypatch):
+    """Vectors to the left have a part of their own, which holds little more than the query."""
+    monkeypatch.setattr(neighbours, "train_router", lambda *_: neighbours.Router(np.array([[-1.0, 1], [0, 0], [0, 0]]), 1))
+    rows = [(0, [-1.0, 0.0]), (0, [-1.0, 0.0]), (1, [-1.0, 0.5]), *[(i, [1.0, i / 10]) for i in range(2, 12)]]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table.where("vec_id != 0").union(table.where("vec_id = 0").limit(1)), F.col("vec_id") == 0).collect()
+    assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"])] == [1, 11, 10, 9, 8]
+    assert len(neighbours.nearest(table, F.col("vec_id") == 0).collect()) == 5
+
+
 def test_hilbert_curve_visits_neighbours():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(points, 3)
