@@ -28,7 +28,7 @@ NGRAM_WORDS = 3
 CRAWLED_SOURCES = ("src0",)
 MIX_LEVELS = ["domain", "lang", "source"]
 MIX_WEIGHTS = {("crawled",): 1, ("curated",): 3, ("crawled", "en"): 3, ("curated", "en"): 3}
-MIX_SHARE = 0.5
+MIX_SHARE, MIX_EPOCHS = 0.5, 4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,7 +59,7 @@ def with_domain(docs: DataFrame) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents picked for a mixture of half the corpus, by domain, language and source."""
     docs = with_domain(_table(spark, folder, "documents"))
-    return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, MIX_SHARE, max_epochs=4).select("doc_id", *MIX_LEVELS, "epoch")
+    return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS).select("doc_id", *MIX_LEVELS, "epoch")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from licentia.llm import (line_dedup, mixing, neighbours, ngram_scores, packing, quality, queries, secrets, simhash,
                           stream_dedup, url_rules)
 
@@ -293,6 +294,13 @@ def test_mixture_takes_each_leaf_to_its_budget(spark, docs):
     assert mixing.mix(small.limit(0), levels, {}).count() == 0
 
 
+def test_pipeline_repeats_a_small_domain_up_to_its_weight(spark):
+    docs = spark.createDataFrame([(i, sentence(i, 9), "en", "src1" if i else "src0") for i in range(20)], DOC)
+    picked = corpus_pipeline.mix_sources(spark, docs, "")
+    # 100 of 200 words, a quarter of them from the one crawled document of 10.
+    assert picked.where("doc_id = 0").count() == 3 and picked.columns == docs.columns
+
+
 def test_backoff_scores(spark):
     texts = {1: "a b a b c", 2: "A b d", 3: None, 4: " ", 5: "z"}
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, words int")
