@@ -1,18 +1,21 @@
 """Jobs over a folder of corpus tables, each applying one operator to its whole table.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels``
-(doc_id, quality), ``pages`` (page_id, url) and ``embeddings`` (vec_id,
+(doc_id, quality), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
 embedding). Every job takes the session and the folder and returns its full
 result; the constants are the parameters used in production.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.llm import (line_dedup, mixing, neighbours, ngram_scores, packing, quality, secrets, simhash,
-                          stream_dedup, url_rules)
+from licentia.llm import (clustering, line_dedup, mixing, neighbours, ngram_scores, packing, quality, secrets, simhash,
+                          stream_dedup, url_rules, warc)
+from licentia.sources.warehouse import checkpoint_dir
 
 # Sites to let in or keep out; the longest that fits a URL decides.
 SITE_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -38,11 +41,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the pattern spans, and all spans."""
     found = secrets.find_secrets(_table(spark, folder, "documents"))
-    kinds = F.transform("spans", lambda s: s["kind"])
-    return found.select("doc_id", *[F.size(F.array_remove(F.transform(kinds, lambda k: k != kind), False))
-                                    .cast("long").alias(f"n_{kind}") for kind in secrets.KINDS],
+    counts = {k: F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS}
+    return found.select("doc_id", *[counts[k] for k in secrets.PATTERN_KINDS],
                         F.sha2(secrets.span_text(F.col("spans"), secrets.PATTERN_KINDS), 256).alias("base_sha256"),
-                        secrets.span_text(F.col("spans")).alias("spans"))
+                        secrets.span_text(F.col("spans")).alias("spans"), counts["random"])
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +115,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that repeat an earlier one."""
     return line_dedup.dedup_lines(_table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the archives written from the table give it back; equal payloads are stored once.
+
+    The archives lie in the session's checkpoint folder.
+    """
+    archives = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_records(spark, archives).select(
+        warc.page_id("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id("refers_to").cast("long").alias("refers_to"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding with its cluster and distance."""
+    return clustering.cluster(_table(spark, folder, "embeddings"))
