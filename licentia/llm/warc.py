@@ -42,7 +42,7 @@ def base32_sha1(data: F.Column) -> F.Column:
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
                    id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> None:
-    """Write one record per page into new archives in ``folder``, a path that Spark can write to.
+    """Write one record per page into new gzipped archives in ``folder``, a path that Spark can write to.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is
     stored and the others refer to it. Text payloads are written in UTF-8; NULL is an empty payload. A
@@ -67,7 +67,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
         F.when(revisit, _header("WARC-Refers-To", _record_id("stored"))), F.when(revisit, F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.lit("Content-Type: application/http; msgtype=response"), _header("Content-Length", F.octet_length(block).cast("string")))
     # The writer ends every row with a line break, the second of the two that end a record.
-    records.select(F.concat(headers, F.lit(2 * _END), block, F.lit(_END))).write.option("lineSep", _END).text(folder)
+    records.select(F.concat(headers, F.lit(2 * _END), block, F.lit(_END))).write.options(
+        lineSep=_END, compression="gzip").text(folder)
 
 
 def _lines(*lines: str) -> str:
