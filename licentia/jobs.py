@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from licentia.plans import aggregator, build, deliveries, history, linkage, people, profiles, quality, registry, reports
 from licentia.plans.staging import excluded_rows, feed_spec, stage
-from licentia.sources.feeds import FEEDS, read_feed, read_feeds, read_manifest
+from licentia.sources.feeds import FEEDS, delivered_columns, read_feed, read_feeds, read_manifest
 from licentia.sources.warehouse import Warehouse, checkpoint_dir, default_root
 
 
@@ -105,6 +105,18 @@ def build_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_registry(spark, source_dir, registry_warehouse(spark, source_dir))
 
 
+def build_registry_from_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Full build from delivered CSV files; return the license mart.
+
+    ``feeds_dir`` holds one folder per feed, with a file for each delivery named
+    ``.../delivery_id=<id>/...``. The table ``raw.delivered_columns`` tells which columns each file adds or lacks.
+    """
+    warehouse = registry_warehouse(spark, feeds_dir)
+    warehouse.publish(delivered_columns(spark, feeds_dir), "raw.delivered_columns")
+    build.build_registry(spark, feeds_dir, warehouse, read=build.read_delivered_tables)
+    return warehouse.table(build.PUBLISHED["licenses"])
+
+
 def resume_registry_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finish the latest unfinished build of this source, or run a new one.
 

@@ -11,6 +11,7 @@ during a write leaves the previous version in place and redoes that step.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from licentia.plans.registry import (
     practitioners_mart,
     stage_all,
 )
-from licentia.sources.feeds import FEEDS, MANIFEST, read_feeds, read_manifest
+from licentia.sources.feeds import FEEDS, MANIFEST, read_delivered_feed, read_feeds, read_manifest
 from licentia.sources.warehouse import Warehouse, publish_view
 
 BUILD_STEPS = ("load_raw", "all_licenses", "practitioner_rollup", "licenses", "practitioners",
@@ -40,15 +41,24 @@ PUBLISHED = {
 }
 
 
-def land_raw_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-                    run_id: str | None = None) -> dict[str, str]:
-    """Land each feed and the manifest as raw tables, as delivered; return their paths.
+def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The feeds and the manifest from a folder of Parquet tables."""
+    return read_feeds(spark, source_dir) | {MANIFEST: read_manifest(spark, source_dir)}
 
-    The five writes are independent, so they run as concurrent Spark jobs;
+
+def read_delivered_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The feeds from a folder that holds one folder of delivered CSV files for each."""
+    return {feed: read_delivered_feed(spark, source_dir, feed) for feed in FEEDS}
+
+
+def land_raw_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse, run_id: str | None = None,
+                    read: Callable[[SparkSession, str], dict[str, DataFrame]] = read_raw_tables) -> dict[str, str]:
+    """Land each table that ``read`` finds as a raw table, as delivered; return their paths.
+
+    The writes are independent, so they run as concurrent Spark jobs;
     a small table then does not leave the cluster idle while it is written.
     """
-    tables = {f"{RAW_NAMESPACE}.{feed}": df for feed, df in read_feeds(spark, source_dir).items()}
-    tables[f"{RAW_NAMESPACE}.{MANIFEST}"] = read_manifest(spark, source_dir)
+    tables = {f"{RAW_NAMESPACE}.{name}": df for name, df in read(spark, source_dir).items()}
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {name: pool.submit(warehouse.write_version, df, name, run_id=run_id)
                    for name, df in tables.items()}
@@ -63,9 +73,10 @@ def load_raw(spark: SparkSession, source_dir: str, warehouse: Warehouse,
 
 
 def build_registry(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-                   run_id: str | None = None, steps=BUILD_STEPS) -> DataFrame:
+                   run_id: str | None = None, steps=BUILD_STEPS, read=read_raw_tables) -> DataFrame:
     """Run (or resume) the build and report each published relation's row count.
 
+    ``read`` says how the feeds are delivered: as Parquet tables or, with ``read_delivered_tables``, as CSV files.
     ``steps`` limits the run to a prefix of the build, which is how a stopped
     build is represented; running again with the same ``run_id`` finishes it.
     The commit log is read once, at the start.
@@ -94,7 +105,7 @@ def build_registry(spark: SparkSession, source_dir: str, warehouse: Warehouse,
         warehouse.record_step(run_id, name)
 
     def land():
-        paths.update(land_raw_tables(spark, source_dir, warehouse, run_id))
+        paths.update(land_raw_tables(spark, source_dir, warehouse, run_id, read))
 
     try:
         step("load_raw", land)

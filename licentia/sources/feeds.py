@@ -8,10 +8,14 @@ stay distinct.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from licentia.sources import csv_files
+
 FEEDS = ("california", "massachusetts", "washington", "misc")
 MANIFEST = "feed_deliveries"
 
@@ -80,29 +84,51 @@ def read_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(source_dir, MANIFEST))
 
 
-# CSV conventions for feeds: an unquoted empty field is NULL, a quoted empty
-# field ("") is the empty text, and spaces are kept. Spark's own default reads
-# both empty forms as NULL and trims spaces on write, so the NULL marker is set
-# to a character that never occurs in delivered text.
-_CSV_NULL_MARKER = "\u0000"
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
-                "ignoreTrailingWhiteSpace": False}
-
-
-def read_feed_csv(spark: SparkSession, path: str, typed: dict[str, str] | None = None) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, typed: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """A delivered CSV file (or folder of them) with a header row.
 
     Quoted commas, doubled quotes inside quotes, multi-line values, leading
     zeros and outer spaces are read as the sender wrote them; an unquoted
     empty field is NULL and a quoted one is ''. Every column stays text
-    except those named in ``typed``; columns are bound by header name.
+    except those named in ``typed``; columns are bound by each file's own header.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", True).option("inferSchema", False)
-    df = reader.option("nullValue", _CSV_NULL_MARKER).option("encoding", "UTF-8").csv(path)
+    df = csv_files.read_csv_files(spark, path, multi_line=multi_line).drop(csv_files.FILE_COLUMN)
     types = dict(TYPED_COLUMNS if typed is None else typed)
     return df.select(*[F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in df.columns])
 
 
 def write_feed_csv(df: DataFrame, path: str) -> None:
     """Write a feed as CSV files that ``read_feed_csv`` reads back unchanged."""
-    df.write.options(**_CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**csv_files.OPTIONS).mode("errorifexists").csv(path)
+
+
+# -- feeds as delivered CSV files -------------------------------------------------
+# Names the delivery in a file's path.
+DELIVERY_IN_PATH = r"delivery_id=(\d+)"
+
+
+def _delivery(path: str, pattern: str) -> F.Column:
+    return F.regexp_extract(path, pattern, 1).try_cast("bigint")
+
+
+def read_delivered_feed(spark: SparkSession, folder: str, feed: str, delivery_in_path: str = DELIVERY_IN_PATH) -> DataFrame:
+    """One feed from the CSV files of its deliveries, in the columns and types of ``read_feed``.
+
+    Files name their delivery in the path and may order columns differently,
+    lack some (NULL) or add others (left out; see ``delivered_columns``). Empty fields are NULL, quoted or not.
+    """
+    columns = [c for c in FEED_COLUMNS[feed] if c != "delivery_id"]
+    records = csv_files.read_csv_files(spark, f"{folder.rstrip('/')}/{feed}", columns)
+    values = [F.when(F.col(c) != "", F.col(c)).try_cast(TYPED_COLUMNS.get(c, "string")).alias(c) for c in columns]
+    return records.select(*values, _delivery(csv_files.FILE_COLUMN, delivery_in_path).alias("delivery_id"))
+
+
+def delivered_columns(spark: SparkSession, folder: str, delivery_in_path: str = DELIVERY_IN_PATH) -> DataFrame:
+    """(feed, delivery_id, path, added, missing): how each delivered file's columns differ from its feed's."""
+    reports = []
+    for feed in FEEDS:
+        known = F.array(*[F.lit(c) for c in FEED_COLUMNS[feed] if c != "delivery_id"])
+        reports.append(csv_files.file_headers(spark, f"{folder.rstrip('/')}/{feed}").select(
+            F.lit(feed).alias("feed"), _delivery("path", delivery_in_path).alias("delivery_id"), "path",
+            F.array_except("header", known).alias("added"), F.array_except(known, "header").alias("missing")))
+    return reduce(DataFrame.unionByName, reports)
