@@ -15,15 +15,15 @@ import base64
 import gzip
 import hashlib
 import io
-import re
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licentia.sources.csv_files import open_file
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n"
 _ID = "urn:page:"
@@ -130,8 +130,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _open(path: str) -> io.BufferedIOBase:
-    files, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
-    stream = io.BufferedReader(files.open_input_stream(name, compression=None), 1 << 20)
+    stream = open_file(path)
     return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
 
 
