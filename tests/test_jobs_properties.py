@@ -232,7 +232,7 @@ def test_weekly_counts_drop_an_extract_that_arrives_after_the_watermark(spark, t
     ).withColumn("extract_date", F.to_date("extract_date"))
     schemas = {f: feed_schema(f) for f in FEEDS}
     records = ingest.record_stream(spark, str(landing), schemas, with_delivery=True)
-    counts = ingest.weekly_extract_counts(records, manifest)
+    counts = ingest.weekly_extract_counts(records.join(manifest.select("delivery_id", "extract_date"), "delivery_id"))
     updates = str(tmp_path / "weekly")
     ingest.start_weekly_extract_counts(counts, updates, str(tmp_path / "ck")).awaitTermination()
     got = {str(r.window_start)[:10]: r.records for r in ingest.latest_weekly_counts(spark, updates).collect()}
