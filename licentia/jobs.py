@@ -13,13 +13,14 @@ import hashlib
 import os
 import re
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.plans import aggregator, build, deliveries, history, linkage, people, profiles, quality, registry, reports
+from licentia.plans import aggregator, build, deliveries, history, linkage, matching, names, people, profiles, quality, registry, reports
 from licentia.plans.staging import excluded_rows, feed_spec, stage
-from licentia.sources.feeds import FEEDS, delivered_columns, read_feed, read_feeds, read_manifest
-from licentia.sources.warehouse import Warehouse, checkpoint_dir, default_root
+from licentia.sources.feeds import FEEDS, delivered_columns, read_feed, read_feeds, read_manifest, table_path
+from licentia.sources.warehouse import Warehouse, checkpoint_dir, default_root, new_version
 
 
 def registry_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -523,3 +524,44 @@ def approx_distinct_practitioners_by_state(spark: SparkSession, source_dir: str)
 def approx_license_term_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated quartiles of license term length per normalized state."""
     return linkage.approx_license_term_quantiles(_licenses(spark, source_dir))
+
+
+def learned_record_match_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the record-match model on the reviewed pairs, store it and score every pair.
+
+    The model lies in the folder that ``matching.models`` names last; ``matching.quality``
+    holds how well it ranks held-out pairs, beside exact-match identity.
+    """
+    warehouse = registry_warehouse(spark, source_dir)
+    pairs = spark.read.parquet(table_path(source_dir, "reviewed_pairs"))
+    features = warehouse.publish(matching.pair_features(pairs, _records(spark, source_dir)), "matching.features")
+    model = matching.train(features)
+    scored = warehouse.publish(matching.score(features, model), "matching.scores")
+    if model is not None:
+        folder = f"{warehouse.root}/models/record_match/v={new_version()}"
+        model.save(folder)
+        warehouse.publish(spark.createDataFrame([(folder,)], "path string"), "matching.models")
+    warehouse.publish(matching.ranking_quality(scored), "matching.quality")
+    return scored.select("pair_id", "held_out", "score")
+
+
+def score_record_pairs(spark: SparkSession, source_dir: str, pairs: DataFrame) -> DataFrame:
+    """(pair_id, score) of any pairs in the layout of reviewed_pairs, by the model stored last."""
+    model = PipelineModel.load(registry_warehouse(spark, source_dir).table("matching.models").first().path)
+    unjudged = pairs.withColumn("same_person", F.lit(None).cast("boolean"))
+    return matching.score(matching.pair_features(unjudged, _records(spark, source_dir)), model).select("pair_id", "score")
+
+
+def misspelled_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of names with one birth year that one typing error tells apart."""
+    return names.misspelled_names(_records(spark, source_dir))
+
+
+def simultaneous_state_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which one person was licensed in two states at once."""
+    return people.simultaneous_state_licenses(_records(spark, source_dir))
+
+
+def aggregator_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aggregator's license reports beside what the state had last reported by then."""
+    return aggregator.status_as_of(_records(spark, source_dir, with_delivery=True), read_manifest(spark, source_dir))

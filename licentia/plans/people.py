@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from licentia.functions import canon, license_status
-from licentia.functions.text import distinct_list, is_blank, state_code
+from licentia.functions import canon, license_status, parse_date
+from licentia.functions.text import STATE_ALIASES, distinct_list, is_blank, state_code
 from licentia.operators.relational import enrich, union_all
 from licentia.plans.linkage import name_key
 from licentia.plans.registry import license_columns, license_survivors, practitioners_mart, with_practitioner_id
-from licentia.plans.registry_sql import PID_SQL, canon_sql, full_name_sql, key_sql, registry_sql, state_code_sql, status_sql
+from licentia.plans.registry_sql import PID_SQL, canon_sql, full_name_sql, key_sql, parse_sql, registry_sql, state_code_sql, status_sql
 from licentia.plans.staging import feed_spec, stage
 
 
@@ -70,6 +70,34 @@ def disciplined_but_active_elsewhere(raw: dict[str, DataFrame]) -> DataFrame:
             .where("least < greatest and disciplined_in != '' and active_in != ''").drop("least", "greatest"))
 
 
+def simultaneous_state_licenses(records: DataFrame) -> DataFrame:
+    """The unbroken runs of days on which a person was licensed in both of two states.
+
+    A record is valid from its issue day through its expiration day. Per
+    person and state, records are first joined into runs of days. Then each pair
+    of states is gone through in order of time: a run overlaps with the other
+    state's run that began last before it, or with none, so runs are never paired.
+    """
+    valid = _people(records, parse_date("original_issue_date_raw").alias("start"), parse_date("expiration_date_raw").alias("end"))
+    person = ["name_key", "birth_year"]
+    valid = valid.where("start <= end").select(*person, "code", "start", "end").distinct()
+    by_start = Window.partitionBy(*person, "code").orderBy("start", "end")
+    covered = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce((F.col("start") > F.date_add(covered, 1)).cast("int"), F.lit(1))
+    runs = (valid.withColumn("starts", starts).withColumn("run", F.sum("starts").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*person, "code", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")))
+
+    others = F.explode(F.array_remove(F.array(*map(F.lit, STATE_ALIASES)), F.col("code"))).alias("other")
+    paired = runs.select(*person, "code", others, "start", "end").withColumns({
+        "state_a": F.least("code", "other"), "state_b": F.greatest("code", "other")})
+    before = (Window.partitionBy(*person, "state_a", "state_b").orderBy("start", "code")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ends = {s: F.last(F.when(F.col("code") == F.col(s), F.col("end")), ignorenulls=True).over(before) for s in ("state_a", "state_b")}
+    other_end = F.when(F.col("code") == F.col("state_a"), ends["state_b"]).otherwise(ends["state_a"])
+    return (paired.withColumn("other_end", other_end).where("other_end >= start")
+            .select(*person, "state_a", "state_b", F.col("start").alias("valid_from"), F.least("end", "other_end").alias("valid_to")))
+
+
 # -- reference SQL -------------------------------------------------------------
 LICENSES_WITH_PRACTITIONER_SQL = registry_sql(f"""
 select {key_sql('r.k0', 'r.k1', 'r.k2', 'r.k3')} as id, {state_code_sql('r.state')} as license_state, r.state_license_number as license_number,
@@ -109,3 +137,27 @@ select d.name_key, d.birth_year, string_agg(distinct d.code, ', ' order by d.cod
 from named d join named a on d.name_key = a.name_key and d.birth_year = a.birth_year and d.disciplined and a.active
 group by all having bool_or(d.code <> a.code)
 """)
+
+# All overlaps of two records of a person, joined where they overlap or touch.
+SIMULTANEOUS_STATE_LICENSES_SQL = registry_sql(f"""
+, people as (
+  select distinct {_PERSON_SQL}, {parse_sql('original_issue_date_raw')} as first_day, {parse_sql('expiration_date_raw')} as last_day from all_licenses
+),
+both_valid as (
+  select distinct a.name_key, a.birth_year, a.code as state_a, b.code as state_b, greatest(a.first_day, b.first_day) as first_day,
+    least(a.last_day, b.last_day) as last_day
+  from people a join people b on a.name_key = b.name_key and a.birth_year = b.birth_year and a.code < b.code
+    and a.first_day <= b.last_day and b.first_day <= a.last_day
+  where a.name_key <> '' and a.first_day <= a.last_day and b.first_day <= b.last_day
+),
+marked as (
+  select *, first_day > 1 + max(last_day) over (partition by name_key, birth_year, state_a, state_b order by first_day, last_day
+    rows between unbounded preceding and 1 preceding) as apart from both_valid
+),
+numbered as (
+  select *, count(*) filter (apart) over (partition by name_key, birth_year, state_a, state_b order by first_day, last_day
+    rows between unbounded preceding and current row) as run from marked
+)
+select name_key, birth_year, state_a, state_b, min(first_day) as valid_from, max(last_day) as valid_to
+from numbered group by name_key, birth_year, state_a, state_b, run
+""")
