@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,7 +37,7 @@ _DIMENSIONS, _BITS = 3, 16
 _PROJECTION = np.random.default_rng(11).normal(0, 1, (_HASHED, _DIMENSIONS))
 _SLOT_OF = np.random.default_rng(13).integers(0, _HASHED, 1 << 16)  # of a token id's low bits
 _TEXTS_AT_ONCE = 256
-_WORDS_KEPT, _PLAIN_KEPT = 300_000, 800_000
+_BYTES_KEPT, _ENTRY_BYTES = 128 << 20, 250  # of known words, and of one beside its text and ids
 
 
 def hilbert_keys(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -75,14 +76,19 @@ def curve_keys(counts: np.ndarray) -> np.ndarray:
     return hilbert_keys(place.astype(np.int64))
 
 
+def _only_letters(word: str) -> bool:
+    """Whether the tokenizer sees letters only: composing or lower-casing a letter can leave a mark behind it."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).lower()).isalpha())
+
+
 class _WordTokens:
     """Token ids of whole texts, by way of their words.
 
     The tokenizer never joins characters across a blank, nor letters with a
     mark behind them, and ignores the case of A-Z; so a text's ids are those of
     its words in a row, and "Word," has the ids of "word" and ",". Words recur,
-    and a lookup is far cheaper than the merges; a table of known words is
-    emptied when it grows too large.
+    and a lookup is far cheaper than the merges; the tables of known words are
+    emptied when they take too much memory.
     """
 
     def __init__(self, path: str):
@@ -92,13 +98,14 @@ class _WordTokens:
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.bytes = 0  # that both tables take, roughly
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         texts = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*texts)
-        if len(self.known) > _WORDS_KEPT:
-            self.known = {}
+        if self.bytes > _BYTES_KEPT:
+            self.known, self.plain, self.bytes = {}, {}, 0
         self._learn(words.difference(self.known))
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
@@ -106,13 +113,11 @@ class _WordTokens:
         parts = {}
         for word in words:
             plain = word.rstrip(string.punctuation)
-            if not plain.isalpha():
+            if not _only_letters(plain):
                 plain = word
             parts[word] = plain.lower() if plain.isascii() and plain.isalpha() else plain, word[len(plain):]
-        if len(self.plain) > _PLAIN_KEPT:
-            self.plain = {}
         new = {p for pair in parts.values() for p in pair}.difference(self.plain)
-        simple = [p for p in new if p.isalpha()]
+        simple = [p for p in new if _only_letters(p)]
         # One call for all of these: each is one word to the tokenizer, so its ids stop where a word closes.
         ids = np.array(self.tokenizer.encode(" ".join(simple), add_special_tokens=False).ids, "<u4")
         ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
@@ -124,6 +129,7 @@ class _WordTokens:
             self.plain[plain] = np.array(found.ids, "<u4").tobytes()
         for word, (plain, mark) in parts.items():
             self.known[word] = self.plain[plain] + self.plain[mark]
+            self.bytes += _ENTRY_BYTES + 8 * len(word) + 2 * len(self.known[word])
 
 
 @lru_cache(maxsize=1)
