@@ -65,10 +65,13 @@ def spans_in(text: str | None, vocabulary: str, max_chars_per_token: float = 2.0
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    patterned = list(found)
+    patterned, at, covered = sorted((a, b) for _, a, b in found), 0, 0
     for m in _LONG.finditer(text):
         start, end = m.span()
-        if _KNOWN.fullmatch(m[0]) or any(start < b and a < end for _, a, b in patterned):
+        while at < len(patterned) and patterned[at][0] < end:
+            covered = max(covered, patterned[at][1])
+            at += 1
+        if start < covered or _KNOWN.fullmatch(m[0]):
             continue
         if end - start <= max_chars_per_token * len(_encoding(vocabulary).encode_ordinary(m[0])):
             found.append(("random", start, end))
