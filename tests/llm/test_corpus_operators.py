@@ -301,38 +301,38 @@ def test_pipeline_repeats_a_small_domain_up_to_its_weight(spark):
     assert picked.where("doc_id = 0").count() == 3 and picked.columns == docs.columns
 
 
-def test_backoff_scores(spark):
-    texts = {1: "a b a b c", 2: "A b d", 3: None, 4: " ", 5: "z"}
-    docs = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, words int")
-    words = {i: (t or "").lower().split() for i, t in texts.items()}
-    single = Counter(w for ws in words.values() for w in ws)
-    pairs = Counter(p for ws in words.values() for p in zip(ws, ws[1:]))
-    got = {r["doc_id"]: (r["words"], r["score"]) for r in ngram_scores.backoff_scores(docs).collect()}
-    for i, ws in words.items():
-        scores = [np.log(pairs[p] / single[p[0]] if pairs[p] else 0.4 * single[p[1]] / single.total())
-                  for p in zip([None, *ws], ws)]
-        assert got[i] == (len(ws), pytest.approx(np.mean(scores)) if ws else None)
+def plain_backoff(texts, order, backoff=0.4):
+    """Each text's mean log score, with the n-grams of all other texts as its corpus."""
+    words = [(t or "").lower().split() for t in texts]
+    counts = [Counter(tuple(ws[i:i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1)) for ws in words]
+    everything = sum(counts, Counter())
+    for ws, own in zip(words, counts):
+        others, size, logs = everything - own, max(1, sum(map(len, words)) - len(ws)), []
+        for i in range(len(ws)):
+            gram, factor = tuple(ws[max(0, i - order + 1):i + 1]), 1
+            while len(gram) > 1 and not others[gram]:
+                gram, factor = gram[1:], factor * backoff
+            share = others[gram] / others[gram[:-1]] if len(gram) > 1 else (others[gram] or backoff) / size
+            logs.append(np.log(factor * share))
+        yield len(ws), pytest.approx(np.mean(logs)) if ws else None
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_backoff_scores_equal_a_plain_version(spark, order):
+    rng = np.random.default_rng(order)
+    texts = ["a b a b c", "A b  d", None, " ", "z", "", "a b a b c", "é\u2028É x", *[" ".join(rng.choice(list("abcdeé"), n)) for n in range(1, 60)]]
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], "doc_id long, text string, words int, block string")
+    got = {r["doc_id"]: (r["words"], r["score"]) for r in ngram_scores.backoff_scores(docs.repartition(5), order=order).collect()}
+    assert got == dict(enumerate(plain_backoff(texts, order)))
     assert ngram_scores.backoff_scores(docs.limit(0)).count() == 0
 
 
-def test_a_bigram_seen_once_scores_its_share(spark):
-    docs = spark.createDataFrame([(1, "a b"), (2, "a c"), (3, "a c")], "doc_id long, text string")
-    got = {r["doc_id"]: r["score"] for r in ngram_scores.backoff_scores(docs).collect()}
-    first = np.log(0.4 * 3 / 6)
-    assert got == {1: pytest.approx((first + np.log(1 / 3)) / 2), **dict.fromkeys((2, 3), pytest.approx((first + np.log(2 / 3)) / 2))}
-
-
-@pytest.mark.parametrize("order", [3, 4])
-def test_longer_ngrams_tell_word_order(spark, order):
-    texts = ["a b c d", "a b c d e", "x b c y", "b", "c a b", "a b a b a"]
-    words = [t.split() for t in texts]
-    seen = Counter(tuple(ws[i:i + n]) for ws in words for n in range(1, order + 1) for i in range(len(ws) - n + 1))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r["doc_id"]: r["score"] for r in ngram_scores.backoff_scores(docs, order=order).collect()}
-    for doc_id, ws in enumerate(words):
-        grams = [tuple(ws[max(0, i - order + 1):i + 1]) for i in range(1, len(ws))]
-        logs = [np.log(0.4 * seen[ws[0],] / sum(map(len, words))), *[np.log(seen[g] / seen[g[:-1]]) for g in grams]]
-        assert got[doc_id] == pytest.approx(np.mean(logs))
+def test_gibberish_scores_below_all_prose(spark):
+    rng = np.random.default_rng(8)
+    junk = [(-i, " ".join("".join(rng.choice(list("abcdefghij"), 9)) for _ in range(200))) for i in range(1, 6)]
+    prose = [(i, " ".join(WORDS[(i + k) % len(WORDS)] for k in range(10 + i))) for i in range(1, 80)]
+    scores = ngram_scores.backoff_scores(spark.createDataFrame(junk + prose, "doc_id long, text string")).orderBy("score")
+    assert {r["doc_id"] for r in scores.limit(5).collect()} == {-1, -2, -3, -4, -5}
 
 
 def shingles(line, n=5):
