@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 
 from licentia.sources.warehouse import checkpoint_dir
 
-_HASH_BITS = 56
+_WORD_BITS = 48  # of a word's hash
+# Bits of an n-gram's hash beyond those that number all n-grams: one in 2**16 that no other document has is taken for known.
+_SPARE_BITS = 16
 _BLOCK_BYTES = 1 << 23  # of text; a longer document is a block by itself
 _PARTITION_GRAMS = 1 << 21
 _BLOCK = "words array<int>, codes binary, vocabulary binary, n_grams long"
@@ -61,7 +63,7 @@ def _encode(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
             found = flat.filter(real).dictionary_encode()
             words = np.bincount(doc[real.to_numpy(zero_copy_only=False)], minlength=last - first)
             codes = found.indices.to_numpy(zero_copy_only=False)
-            hashes = np.array([xxhash.xxh64_intdigest(w) for w in found.dictionary.to_pylist()], "u8") >> np.uint64(64 - _HASH_BITS)
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in found.dictionary.to_pylist()], "u8") >> np.uint64(64 - _WORD_BITS)
             ids = batch.column(0).slice(first, last - first)
             n_grams = sum(len(h) for _, h in grams(words, codes, hashes, order))
             yield pa.RecordBatch.from_arrays(
@@ -71,6 +73,12 @@ def _encode(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
             first = last
 
 
+def _mixed(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """64-bit hashes of n-grams, from those of their last words and of the words before."""
+    hashes = (before * np.uint64(0x9E3779B97F4A7C15) ^ last) * np.uint64(0xD6E8FEB86659FD93)
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def grams(words: np.ndarray, codes: np.ndarray, vocabulary: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``order``: the n-gram that ends at each word, as a place among the block's distinct ones, and their hashes.
 
@@ -78,16 +86,14 @@ def grams(words: np.ndarray, codes: np.ndarray, vocabulary: np.ndarray, order: i
     """
     codes = codes.astype("int64")
     place = np.arange(len(codes)) - np.repeat(np.cumsum(words) - words, words)
-    levels = [(codes, vocabulary)]
+    levels = [(codes, _mixed(vocabulary, np.uint64(0)))]
     for n in range(2, order + 1):
         before, hashes = levels[-1]
         here = np.flatnonzero(place >= n - 1)
         distinct, which = np.unique(before[here - 1] * len(vocabulary) + codes[here], return_inverse=True)
         index = np.full(len(codes), -1)
         index[here] = which
-        mixed = (hashes[distinct // max(len(vocabulary), 1)] * np.uint64(0x9E3779B97F4A7C15)
-                 ^ vocabulary[distinct % max(len(vocabulary), 1)]) * np.uint64(0xD6E8FEB86659FD93)
-        levels.append((index, (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - _HASH_BITS)))
+        levels.append((index, _mixed(vocabulary[distinct % max(len(vocabulary), 1)], hashes[distinct // max(len(vocabulary), 1)])))
     return levels
 
 
@@ -100,13 +106,13 @@ def _read(row: dict, order: int) -> tuple[np.ndarray, list, np.ndarray, np.ndarr
     return words, levels, hashes, uses, np.argsort(hashes, kind="stable")
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, bits: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], order: int, bits: int, width: int) -> Iterator[pa.RecordBatch]:
     """A row for each block and partition of the count table: the block's n-grams there and how often it has them."""
     for batch in batches:
         for row in batch.to_pylist():
             _, _, hashes, uses, sort = _read(row, order)
-            hashes, uses = hashes[sort], uses[sort]
-            part = (hashes >> np.uint64(_HASH_BITS - bits)).astype("int64")
+            hashes, uses = hashes[sort] >> np.uint64(64 - width), uses[sort]
+            part = (hashes >> np.uint64(width - bits)).astype("int64")
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
             spans = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays(
@@ -180,8 +186,9 @@ def backoff_scores(docs: DataFrame, backoff: float = 0.4, id_col: str = "doc_id"
     blocks = spark.read.parquet(folder)
     size = blocks.agg(F.sum("n_grams").alias("grams"), F.sum(F.aggregate("words", F.lit(0).cast("long"), lambda a, w: a + w)).alias("words")).first()
     bits = max(3, (size["grams"] or 0) // _PARTITION_GRAMS).bit_length()
+    width = min(64, (size["grams"] or 0).bit_length() + _SPARE_BITS)
 
-    asked = blocks.drop("ids").mapInArrow(partial(_ask, order=order, bits=bits), "block long, part long, grams binary, uses binary")
+    asked = blocks.drop("ids").mapInArrow(partial(_ask, order=order, bits=bits, width=width), "block long, part long, grams binary, uses binary")
     answers = asked.groupBy("part").applyInArrow(_count, "block long, part long, elsewhere binary")
     answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "elsewhere"))).alias("answers"))
     scored = blocks.join(answers, "block", "left").mapInArrow(
