@@ -34,7 +34,7 @@ _SLOTS = 1 << 18
 _HASH_BITS = 56  # of a token; the bits above hold its rarity class
 _BROADCAST_ROWS = 2_000_000
 _COMMON = 1000  # a line is common if it is more than one in so many; there are fewer common lines than that
-_BYTES_AT_ONCE = 1 << 22
+_BYTES_AT_ONCE = 1 << 20
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
