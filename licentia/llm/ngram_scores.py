@@ -33,8 +33,8 @@ from licentia.sources.warehouse import checkpoint_dir
 _WORD_BITS = 48  # of a word's hash
 # Bits of an n-gram's hash beyond those that number all n-grams: one in 2**16 that no other document has is taken for known.
 _SPARE_BITS = 16
-_BLOCK_BYTES = 1 << 23  # of text; a longer document is a block by itself
-_PARTITION_GRAMS = 1 << 21
+_BLOCK_BYTES = 5 << 20  # of text; a longer document is a block by itself
+_PARTITION_GRAMS = 1 << 20
 _BLOCK = "words array<int>, codes binary, vocabulary binary, n_grams long"
 
 
