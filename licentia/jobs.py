@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licentia.operators.relational import union_all
 from licentia.plans import aggregator, build, deliveries, history, linkage, matching, names, people, profiles, quality, registry, reports
 from licentia.plans.staging import excluded_rows, feed_spec, stage
 from licentia.sources.feeds import FEEDS, delivered_columns, read_feed, read_feeds, read_manifest, table_path
@@ -441,13 +442,14 @@ def license_change_feed(spark: SparkSession, source_dir: str, since: str = histo
     """What changed in the current license table by deliveries that arrived after the day ``since``.
 
     Every sync is a version of the table ``changes.licenses``; ``changes.served``
-    holds the last arrival it covers, from which the next sync can start.
+    holds the last arrival it covers without a gap, from which the next sync can start.
     """
     warehouse, dated, manifest = registry_warehouse(spark, source_dir), _dated(spark, source_dir), read_manifest(spark, source_dir)
     known = dated.join(manifest.where(F.to_date("received_at") <= F.lit(since).cast("date")), "delivery_id", "left_semi")
     before, after = (history.current_licenses(history.merge_current(None, d)) for d in (known, dated))
     changes = warehouse.publish(history.license_changes(before, after), "changes.licenses")
-    warehouse.publish(manifest.agg(F.max("received_at").alias("served_to")), "changes.served")
+    landed = union_all([df.select("delivery_id") for df in read_feeds(spark, source_dir).values()]).distinct()
+    warehouse.publish(history.served_to(manifest, landed), "changes.served")
     return changes
 
 

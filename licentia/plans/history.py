@@ -105,6 +105,16 @@ def license_changes(before: DataFrame, after: DataFrame) -> DataFrame:
                     *CURRENT_COLUMNS[1:]))
 
 
+def served_to(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """(served_to): the last arrival before the first listed delivery whose rows have not landed; NULL if there is none.
+
+    A listed delivery can land later, so a sync that started behind it would miss its changes.
+    """
+    arrivals = manifest.join(landed.select("delivery_id", F.lit(True).alias("landed")), "delivery_id", "left")
+    gap = arrivals.where("landed is null and coalesce(declared_rows, 1) > 0").agg(F.min("received_at").alias("gap"))
+    return arrivals.join(F.broadcast(gap), F.col("gap").isNull() | (F.col("received_at") < F.col("gap"))).agg(F.max("received_at").alias("served_to"))
+
+
 # -- status history ---------------------------------------------------------------
 def snapshots(dated: DataFrame) -> DataFrame:
     """The surviving record per logical key and extract date."""

@@ -51,6 +51,16 @@ def test_listed_delivery_is_merged_when_its_rows_land_later(spark, tmp_path):
     assert got == {"N1", "N2"}
 
 
+def test_changes_are_served_up_to_the_first_delivery_that_has_not_landed(spark, tmp_path):
+    source = str(tmp_path / "source")
+    listed = [(1, "a", "2025-01-01", "2025-01-02"), (2, "b", "2025-02-01", "2025-02-02"), (3, "c", "2025-03-01", "2025-03-02")]
+    for licenses, served in (([("N1", 1), ("N3", 3)], "2025-01-02"), ([("N1", 1), ("N2", 2), ("N3", 3)], "2025-03-02")):
+        write_source(spark, source, licenses, listed)
+        spark.catalog.clearCache()
+        jobs.license_change_feed(spark, source)
+        assert str(jobs.registry_warehouse(spark, source).table("changes.served").first().served_to)[:10] == served
+
+
 def land(spark, folder, number, delivery):
     """Land one Washington license as a delivery; the other feeds land an empty one."""
     for feed in FEEDS:
