@@ -67,16 +67,28 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple, floa
     return above
 
 
+def weighted_budget(leaves: DataFrame, level: str, weights: dict[tuple, float]) -> float:
+    """The most tokens that can be spent with every branch of the first ``level`` getting its full part.
+
+    ``leaves`` are those of ``leaf_budgets``. Branches of weight 0 and those without a token are left out.
+    """
+    given = [F.when(F.col(level) == k[0], float(w)) for k, w in weights.items() if len(k) == 1]
+    branches = leaves.groupBy(level).agg(F.sum("capacity").alias("room")).withColumn("weight", F.coalesce(*given, F.lit(1.0)))
+    most = branches.where("weight > 0 and room > 0").agg(F.min(F.col("room") / F.col("weight")) * F.sum("weight"))
+    return most.first()[0] or 0.0
+
+
 def _order(seed: int, epoch: Column, id_: Column) -> Column:
     return F.xxhash64(F.lit(seed), epoch.cast("long"), id_)
 
 
-def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share: float = 0.5,
+def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share: float | None = 0.5,
         max_epochs: int = 1, seed: int = 42, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pick documents so that the tree's leaves hold their weighted part of the budget.
 
-    The budget is ``share`` of all words in ``docs``; no document is used
-    more than ``max_epochs`` times. Returns the picked rows of ``docs`` with
+    The budget is ``share`` of all words in ``docs``; without a share it is
+    the largest one, up to all words, that gives every branch of the first
+    level its full part. No document is used more than ``max_epochs`` times. Returns the picked rows of ``docs`` with
     an ``epoch`` column from 1, a row for each time a document is used. A leaf
     overshoots its budget by less than one document. NULL is a branch of its
     own; texts without words are picked with the documents around them;
@@ -88,8 +100,9 @@ def mix(docs: DataFrame, levels: list[str], weights: dict[tuple, float], share:
                           word_count(F.col(text_col)).alias("words")).checkpoint()
     leaves = counted.groupBy(*levels).agg(F.sum("words").alias("words"))
     total = counted.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
-    budgets = leaf_budgets(leaves.select(*levels, (F.col("words") * max_epochs).alias("capacity")),
-                           levels, weights, F.lit(share * total))
+    room = leaves.select(*levels, (F.col("words") * max_epochs).alias("capacity"))
+    budget = min(total, weighted_budget(room, levels[0], weights)) if share is None else share * total
+    budgets = leaf_budgets(room, levels, weights, F.lit(budget))
     plan = _match(leaves, budgets, levels).select(
         *levels, F.least(F.floor(F.col("budget") / F.greatest("words", F.lit(1))), F.lit(max_epochs)).alias("whole"),
         "budget", "words").withColumn("rest", F.col("budget") - F.col("whole") * F.col("words"))

@@ -13,7 +13,8 @@ never sees a document's id, source or language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 64
+_BLOCK_BYTES = 1 << 20
+_SCORED_PASSAGES = 1 << 14
+_SPACE = re.compile(rb"\s")
 _MARKS = (b"|", b"!", b"?", b".", b",", b"\"'()-:;", b"#$%&*+/<=>@[\\]^_`{}~")
 
 
 def _byte_kinds() -> np.ndarray:
-    kinds = np.zeros(256, np.int64)  # 0: control characters and spaces
+    kinds = np.zeros(256, np.uint8)  # 0: control characters and spaces
     for kind, (low, high) in enumerate(((65, 90), (97, 122), (48, 57), (128, 255)), 1):
         kinds[low:high + 1] = kind
     for kind, marks in enumerate(_MARKS, 5):
@@ -38,11 +42,29 @@ _N_KINDS = int(_KINDS.max()) + 1
 FEATURES = _N_KINDS + 5
 
 
+def _word_blocks(data: bytes) -> Iterator[list[bytes]]:
+    """A text's words, in lists of whole passages from about a megabyte each."""
+    words: list[bytes] = []
+    start = 0
+    while start < len(data):
+        space = _SPACE.search(data, start + _BLOCK_BYTES)
+        end = space.start() if space else len(data)
+        words += data[start:end].split()
+        start, whole = end, len(words) - len(words) % PASSAGE_WORDS
+        if whole:
+            yield words[:whole]
+            words = words[whole:]
+    if words:
+        yield words
+
+
 def passage_features(text: str | None) -> np.ndarray:
     """One row of features for each passage of ``PASSAGE_WORDS`` words; a text without words has one row of zeros."""
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    if not words:
-        return np.zeros((1, FEATURES), np.float32)
+    blocks = [_block_features(words) for words in _word_blocks((text or "").encode("utf-8", "surrogatepass"))]
+    return np.concatenate(blocks) if blocks else np.zeros((1, FEATURES), np.float32)
+
+
+def _block_features(words: list[bytes]) -> np.ndarray:
     starts = np.arange(0, len(words), PASSAGE_WORDS)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     size = np.add.reduceat(lengths, starts)
@@ -52,6 +74,7 @@ def passage_features(text: str | None) -> np.ndarray:
     count = np.diff(np.append(starts, len(words)))
     hashes = np.fromiter(map(hash, words), np.int64, len(words))
     again = np.append(hashes[1:] == hashes[:-1], False)
+    again[starts[1:] - 1] = False  # passages are described one by one
     distinct = [len(set(words[i:i + PASSAGE_WORDS])) for i in starts.tolist()]
     return np.column_stack([
         made_of / size[:, None], np.add.reduceat(again.astype(np.int64), starts) / count, np.array(distinct) / count,
@@ -91,6 +114,17 @@ class AttentionClassifier:
         x = (np.concatenate(bags) - self.mean) / self.scale
         return self._forward(x, np.cumsum(sizes) - sizes, np.repeat(np.arange(len(bags)), sizes))[-1]
 
+    def score_texts(self, texts: Iterable[str | None]) -> np.ndarray:
+        """``scores`` of texts, with the features of only some thousand passages, or of one text, in memory at once."""
+        found, bags, passages = [np.zeros(0)], [], 0
+        for text in texts:
+            bags.append(passage_features(text))
+            passages += len(bags[-1])
+            if passages >= _SCORED_PASSAGES:
+                found.append(self.scores(bags))
+                bags, passages = [], 0
+        return np.concatenate([*found, self.scores(bags)])
+
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, steps: int = 200, rate: float = 0.02) -> None:
         """Minimise the log loss by full-batch Adam; the same bags always give the same weights."""
         if not bags:
@@ -155,7 +189,7 @@ def score(docs: DataFrame, model: AttentionClassifier, id_col: str = "doc_id", t
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.scores([passage_features(t.as_py()) for t in batch.column(1)])
+            found = model.score_texts(t.as_py() for t in batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], [id_col, "score"])
 
     docs = docs.select(F.col(id_col), F.col(text_col))
@@ -166,7 +200,7 @@ def keep_good(docs: DataFrame, model: AttentionClassifier, threshold: float, tex
     """The rows of ``docs`` that score at least ``threshold``, unchanged and without a shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = model.scores([passage_features(t.as_py()) for t in batch.column(text_col)])
+            found = model.score_texts(t.as_py() for t in batch.column(text_col))
             yield batch.filter(pa.array(found >= threshold))
 
     return docs.mapInArrow(run, docs.schema)

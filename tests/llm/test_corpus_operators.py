@@ -155,6 +155,17 @@ def test_quality_learns_from_document_labels(spark):
     assert min(scores[i] for i in range(0, 120, 4)) > max(scores[i] for i in range(120, 240, 4))
 
 
+def test_long_texts_have_the_passages_of_their_parts(monkeypatch):
+    text = " \n".join(sentence(i, 10) for i in range(400)) + " again again"
+    whole = quality.passage_features(text)
+    monkeypatch.setattr(quality, "_BLOCK_BYTES", 700)
+    assert np.array_equal(quality.passage_features(text), whole) and len(whole) == -(-len(text.split()) // quality.PASSAGE_WORDS)
+    model, texts = quality.AttentionClassifier(), [text, None, "", "a b", text[:3000]]
+    at_once = model.scores([quality.passage_features(t) for t in texts])
+    monkeypatch.setattr(quality, "_SCORED_PASSAGES", 2)
+    assert model.score_texts(texts) == pytest.approx(at_once) and len(model.score_texts([])) == 0
+
+
 def test_quality_gradient():
     rng = np.random.default_rng(0)
     bags, labels = [rng.normal(size=(n, quality.FEATURES)) for n in (1, 3, 2)], np.array([1.0, 0.0, 1.0])
@@ -294,11 +305,14 @@ def test_mixture_takes_each_leaf_to_its_budget(spark, docs):
     assert mixing.mix(small.limit(0), levels, {}).count() == 0
 
 
-def test_pipeline_repeats_a_small_domain_up_to_its_weight(spark):
+def test_pipeline_takes_the_largest_budget_that_meets_the_weights(spark):
     docs = spark.createDataFrame([(i, sentence(i, 9), "en", "src1" if i else "src0") for i in range(20)], DOC)
     picked = corpus_pipeline.mix_sources(spark, docs, "")
-    # 100 of 200 words, a quarter of them from the one crawled document of 10.
-    assert picked.where("doc_id = 0").count() == 3 and picked.columns == docs.columns
+    # The one crawled document gives at most 4 times its 10 words; they are a quarter of 160, out of 200.
+    assert picked.where("doc_id = 0").count() == 4 and picked.count() == 16 and picked.columns == docs.columns
+    even = docs.withColumn("source", F.when(F.col("doc_id") < 5, "src0").otherwise("src1"))
+    assert corpus_pipeline.mix_sources(spark, even, "").count() == 20
+    assert corpus_pipeline.mix_sources(spark, docs.limit(0), "").count() == 0
 
 
 def plain_backoff(texts, order, backoff=0.4):
