@@ -33,9 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pick documents so that domains, languages and sources meet their weights; small ones repeat their documents."""
-    mixed = mixing.mix(queries.with_domain(docs), queries.MIX_LEVELS, queries.MIX_WEIGHTS, queries.MIX_SHARE,
-                       queries.MIX_EPOCHS)
+    """Pick as many documents as the domains' weights allow, up to all words; small sources repeat theirs."""
+    mixed = mixing.mix(queries.with_domain(docs), queries.MIX_LEVELS, queries.MIX_WEIGHTS, share=None,
+                       max_epochs=queries.MIX_EPOCHS)
     return mixed.select(docs.columns)
 
 
