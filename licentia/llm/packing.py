@@ -17,10 +17,11 @@ document its place in the stream.
 from __future__ import annotations
 
 import os
+import re
 import string
 import unicodedata
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,7 +38,9 @@ _DIMENSIONS, _BITS = 3, 16
 _PROJECTION = np.random.default_rng(11).normal(0, 1, (_HASHED, _DIMENSIONS))
 _SLOT_OF = np.random.default_rng(13).integers(0, _HASHED, 1 << 16)  # of a token id's low bits
 _TEXTS_AT_ONCE = 256
-_BYTES_KEPT, _ENTRY_BYTES = 128 << 20, 250  # of known words, and of one beside its text and ids
+_BYTES_KEPT, _ENTRY_BYTES = 64 << 20, 250  # of known words, and of one beside its text and ids
+_WESTERN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([%s]*)" % re.escape(string.punctuation))  # most words: letters, then marks
+_MARKS = re.compile("[\u0300-\u036f]")  # all that can join a letter A-Z in front of them
 
 
 def hilbert_keys(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -81,55 +84,79 @@ def _only_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).lower()).isalpha())
 
 
+def _lower_ascii(text: str) -> str:
+    """Lower-case A-Z, which the tokenizer does too, unless a mark may have to join a capital first."""
+    return text if _MARKS.search(text) else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
 class _WordTokens:
     """Token ids of whole texts, by way of their words.
 
     The tokenizer never joins characters across a blank, nor letters with a
     mark behind them, and ignores the case of A-Z; so a text's ids are those of
     its words in a row, and "Word," has the ids of "word" and ",". Words recur,
-    and a lookup is far cheaper than the merges; the tables of known words are
-    emptied when they take too much memory.
+    and a lookup is far cheaper than the merges. When the table of known words
+    takes too much memory, those not met since the last time are forgotten.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}  # words as they stand in a text
-        self.plain: dict[str, bytes] = {}  # without closing marks, in lower case if they are ASCII
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # words known earlier, taken over when they are met again
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.bytes = 0  # that both tables take, roughly
+        self.bytes = 0  # that the known words take, roughly
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        texts = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*texts)
-        if self.bytes > _BYTES_KEPT:
-            self.known, self.plain, self.bytes = {}, {}, 0
-        self._learn(words.difference(self.known))
+        texts = [_lower_ascii(text).replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*texts).difference(self.known)
+        if self.bytes > _BYTES_KEPT // 2:
+            self.before, self.known, self.bytes = self.known, {}, 0
+            words = set().union(*texts)
+        again = words.intersection(self.before)
+        self._keep((word, self.before[word]) for word in again)
+        self._learn(words - again)
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
+    def _keep(self, found: Iterable[tuple[str, bytes]]) -> None:
+        size = len(self.known)
+        for word, ids in found:
+            self.known[word] = ids
+            self.bytes += len(word) + len(ids)
+        self.bytes += _ENTRY_BYTES * (len(self.known) - size)
+
     def _learn(self, words: set[str]) -> None:
-        parts = {}
+        simple, marked, rest = set(), [], []
         for word in words:
-            plain = word.rstrip(string.punctuation)
-            if not _only_letters(plain):
-                plain = word
-            parts[word] = plain.lower() if plain.isascii() and plain.isalpha() else plain, word[len(plain):]
-        new = {p for pair in parts.values() for p in pair}.difference(self.plain)
-        simple = [p for p in new if _only_letters(p)]
-        # One call for all of these: each is one word to the tokenizer, so its ids stop where a word closes.
-        ids = np.array(self.tokenizer.encode(" ".join(simple), add_special_tokens=False).ids, "<u4")
+            western = _WESTERN.fullmatch(word)
+            plain, mark = western.groups() if western else (bare := word.rstrip(string.punctuation), word[len(bare):])
+            if not western and not _only_letters(plain):
+                rest.append(word)
+            elif mark:
+                marked.append((word, plain, mark))
+                if plain not in self.known:
+                    simple.add(plain)
+            else:
+                simple.add(word)
+        self._keep(self._letters(list(simple)))
+        marks = list({mark for _, _, mark in marked}.difference(self.known))
+        self._keep(self._one_by_one(marks + rest))
+        self._keep((word, self.known[plain] + self.known[mark]) for word, plain, mark in marked)
+
+    def _letters(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Ids of words of letters, in one call: each is one word to the tokenizer, so its ids stop where a word closes."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
-        if len(ends) == len(simple):  # else lower-casing has broken a letter up
-            raw = ids.tobytes()
-            self.plain.update(zip(simple, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        rest = list(new.difference(self.plain))
-        for plain, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.plain[plain] = np.array(found.ids, "<u4").tobytes()
-        for word, (plain, mark) in parts.items():
-            self.known[word] = self.plain[plain] + self.plain[mark]
-            self.bytes += _ENTRY_BYTES + 8 * len(word) + 2 * len(self.known[word])
+        if len(ends) != len(words):  # lower-casing has broken a letter up
+            return self._one_by_one(words)
+        raw = ids.tobytes()
+        return zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)))
+
+    def _one_by_one(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return zip(words, (np.array(f.ids, "<u4").tobytes() for f in found))
 
 
 @lru_cache(maxsize=1)

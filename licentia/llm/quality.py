@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 PASSAGE_WORDS = 64
 _BLOCK_BYTES = 1 << 20
 _SCORED_PASSAGES = 1 << 14
+_ROWS_COPIED = 500
 _SPACE = re.compile(rb"\s")
 _MARKS = (b"|", b"!", b"?", b".", b",", b"\"'()-:;", b"#$%&*+/<=>@[\\]^_`{}~")
 
@@ -201,6 +202,7 @@ def keep_good(docs: DataFrame, model: AttentionClassifier, threshold: float, tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = model.score_texts(t.as_py() for t in batch.column(text_col))
-            yield batch.filter(pa.array(found >= threshold))
+            for i in range(0, batch.num_rows, _ROWS_COPIED):
+                yield batch.slice(i, _ROWS_COPIED).filter(pa.array(found[i:i + _ROWS_COPIED] >= threshold))
 
     return docs.mapInArrow(run, docs.schema)
