@@ -17,8 +17,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licentia.operators.relational import union_all
-from licentia.plans import aggregator, build, deliveries, history, linkage, matching, names, people, profiles, quality, registry, reports
+from licentia.operators.relational import missing_from, union_all
+from licentia.plans import (aggregator, build, deliveries, history, identifiers, linkage, matching, monitoring, names, people,
+                            profiles, quality, registry, reports)
 from licentia.plans.staging import excluded_rows, feed_spec, stage
 from licentia.sources.feeds import FEEDS, delivered_columns, read_feed, read_feeds, read_manifest, table_path
 from licentia.sources.warehouse import Warehouse, checkpoint_dir, default_root, new_version
@@ -318,6 +319,12 @@ def quarantine_invalid_records(spark: SparkSession, source_dir: str) -> DataFram
     return profiles.quarantine_reason_counts(stored)
 
 
+def identifying_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest sets of columns that tell licenses apart."""
+    checkpoint_dir(spark)
+    return identifiers.identifying_columns(_licenses(spark, source_dir).select(*identifiers.CANDIDATE_COLUMNS).checkpoint())
+
+
 def out_of_state_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """California individual records whose own address state is not exactly CA."""
     return profiles.out_of_state_addresses(stage_california(spark, source_dir))
@@ -372,6 +379,27 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.feed_freshness(read_feeds(spark, source_dir), read_manifest(spark, source_dir))
 
 
+def unusual_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries whose size or mix of statuses departs from what their feed usually sends."""
+    return monitoring.unusual_deliveries(_records(spark, source_dir, with_delivery=True), read_manifest(spark, source_dir))
+
+
+def shared_licenses_between_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many licenses any two deliveries of a feed have in common, from one stored summary for each.
+
+    Only deliveries without a summary are read; those listed but not landed get theirs in a later call.
+    """
+    warehouse, manifest = registry_warehouse(spark, source_dir), read_manifest(spark, source_dir)
+    records = _records(spark, source_dir, with_delivery=True)
+    stored = _stored(spark, warehouse, "monitoring.license_sketches")
+    if stored is not None:
+        new = missing_from(manifest, stored, ["delivery_id"]).select("delivery_id").collect()  # a row for each new file
+        records = records.where(F.col("delivery_id").isin([r.delivery_id for r in new]))
+    sketches = monitoring.license_sketches(records)
+    sketches = sketches if stored is None else stored.unionByName(sketches)
+    return monitoring.shared_licenses(warehouse.publish(sketches, "monitoring.license_sketches"), manifest)
+
+
 # -- versions and history ------------------------------------------------------------
 def _dated(spark, source_dir):
     return history.dated_records(_records(spark, source_dir, with_delivery=True),
@@ -474,6 +502,11 @@ def license_renewal_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.renewal_gaps(_history(spark, source_dir))
 
 
+def license_lapse_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long licenses of each type stay current before they first lapse."""
+    return history.lapse_curve(_history(spark, source_dir), _licenses(spark, source_dir), read_manifest(spark, source_dir))
+
+
 def license_status_by_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records per feed, extract date and normalized status."""
     return history.license_status_by_extract(_dated(spark, source_dir))

@@ -175,6 +175,28 @@ def renewal_gaps(history: DataFrame) -> DataFrame:
         "id", "expired_on", F.col("valid_from").alias("renewed_on"), gap.alias("gap_days"))
 
 
+def lapse_curve(history: DataFrame, licenses: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per license type, the estimated share of licenses still current at each age at which some first lapsed.
+
+    Licenses that have not lapsed count as current up to their age at the
+    newest extract and then leave the estimate (Kaplan and Meier). Licenses
+    are counted by type and age first, so the windows run over days, not licenses.
+    """
+    as_of = manifest.agg(F.max("extract_date").alias("as_of"))
+    last = history.groupBy("id").agg(F.max(parse_date("expiration_date")).alias("last_on")).where("last_on is not null")
+    renewed = renewal_gaps(history).groupBy("id").agg(F.min("expired_on").alias("expired_on"))
+    issued = licenses.select("id", "license_type", parse_date("issue_date").alias("issue_on"))
+    lapse = F.coalesce("expired_on", F.when(F.col("last_on") < F.col("as_of"), F.col("last_on")))
+    ages = (issued.join(last, "id").join(renewed, "id", "left").join(F.broadcast(as_of)).withColumn("lapsed_on", lapse)
+            .withColumn("age_days", F.datediff(F.coalesce("lapsed_on", "as_of"), "issue_on")).where("age_days >= 0"))
+    counted = ages.groupBy("license_type", "age_days").agg(F.count(F.lit(1)).alias("n"), F.count("lapsed_on").alias("lapsed"))
+    by_type = Window.partitionBy("license_type")
+    at_risk = F.sum("n").over(by_type.orderBy(F.desc("age_days")))
+    return (counted.withColumn("at_risk", at_risk).where("lapsed > 0")
+            .withColumn("still_current", F.product(1 - F.col("lapsed") / F.col("at_risk")).over(by_type.orderBy("age_days")))
+            .select("license_type", "age_days", "at_risk", "lapsed", "still_current"))
+
+
 # -- record versions per license ------------------------------------------------------
 def license_version_summary(records: DataFrame) -> DataFrame:
     parsed = parse_date("expiration_date_raw")
@@ -271,6 +293,28 @@ from periods p join periods q on q.id = p.id and q.valid_from < p.valid_from
 where p.expires_on >= p.valid_from group by p.id, p.valid_from having date_diff('day', max(q.expires_on), p.valid_from) > 1
 """)
 
+LICENSE_LAPSE_CURVE_SQL = registry_sql(_DATED_CTES + f"""
+, periods as (select id, valid_from, {parse_sql('expiration_date')} as expires_on from history),
+gaps as (
+  select p.id, max(q.expires_on) as expired_on from periods p join periods q on q.id = p.id and q.valid_from < p.valid_from
+  where p.expires_on >= p.valid_from group by p.id, p.valid_from having date_diff('day', max(q.expires_on), p.valid_from) > 1
+),
+dates as (
+  select l.license_type, {parse_sql('l.issue_date')} as issue_on, (select max(extract_date) from feed_deliveries) as as_of,
+    (select max(expires_on) from periods p where p.id = l.id) as last_on,
+    (select min(expired_on) from gaps g where g.id = l.id) as expired_on
+  from licenses_mart l
+),
+ages as (select license_type, coalesce(expired_on, case when last_on < as_of then last_on end) as lapsed_on,
+           date_diff('day', issue_on, coalesce(lapsed_on, as_of)) as age_days
+         from dates where last_on is not null and age_days >= 0),
+counted as (select license_type, age_days, count(*) as n, count(lapsed_on) as lapsed from ages group by all),
+exposed as (select *, sum(n) over (partition by license_type order by age_days desc)::bigint as at_risk from counted)
+select license_type, age_days::int as age_days, at_risk, lapsed, list_reduce(list(1 - lapsed / at_risk) over (
+    partition by license_type order by age_days), lambda x, y: x * y) as still_current
+from exposed where lapsed > 0
+""")
+
 LICENSES_AS_OF_DATE_SQL = registry_sql(_DATED_CTES + """
 select id, license_status, expiration_date, valid_from from history
 where valid_from <= date '2025-06-30' and (valid_to is null or valid_to > date '2025-06-30')
