@@ -27,6 +27,8 @@ def misspelled_names(records: DataFrame) -> DataFrame:
     character was left out tells the error, so no other pairs are formed:
     the same place is a replacement, the same character at neighbouring
     places a swap, and nothing left out of one of the names a dropped character.
+    Entries are many times the names, which a size estimated from the names does not show;
+    so the join is told to sort and never to broadcast them. An entry brings no name along: put back, the character gives it.
     """
     def left_out(i):
         return F.struct(F.concat(F.substring(F.col("name"), F.lit(1), i), F.substring(F.col("name"), i + 2, F.length("name"))).alias("entry"),
@@ -34,14 +36,21 @@ def misspelled_names(records: DataFrame) -> DataFrame:
 
     whole = F.array(F.struct(F.col("name").alias("entry"), F.lit(-9).alias("place"), F.lit("").alias("character")))
     entries = F.concat(whole, F.transform(F.sequence(F.lit(0), F.length("name") - 1), left_out))
-    filed = spoken_names(records).select("birth_year", "name", "records", F.inline(entries))
-    left, right = (filed.select("birth_year", "entry", *[F.col(c).alias(f"{side}_{c}") for c in ("name", "records", "place", "character")])
+    filed = spoken_names(records).select("birth_year", "records", F.inline(entries))
+    left, right = (filed.select("birth_year", "entry", *[F.col(c).alias(f"{side}_{c}") for c in ("records", "place", "character")])
                    for side in ("left", "right"))
     apart = F.abs(F.col("left_place") - F.col("right_place"))
     one_error = ((F.least("left_place", "right_place") < 0) | (apart == 0)
                  | ((apart == 1) & (F.col("left_character") == F.col("right_character"))))
-    return (left.join(right, ["birth_year", "entry"]).where((F.col("left_name") < F.col("right_name")) & one_error)
-            .select("birth_year", "left_name", "right_name", "left_records", "right_records").distinct())
+
+    def name(side):
+        entry, place = F.col("entry"), F.col(f"{side}_place")
+        return F.when(place < 0, entry).otherwise(F.concat(
+            F.substring(entry, F.lit(1), place), f"{side}_character", F.substring(entry, place + 1, F.length(entry)))).alias(f"{side}_name")
+
+    pairs = left.join(right.hint("merge"), ["birth_year", "entry"]).where(one_error)
+    return (pairs.select("birth_year", name("left"), name("right"), "left_records", "right_records")
+            .where(F.col("left_name") < F.col("right_name")).distinct())
 
 
 # -- reference SQL -------------------------------------------------------------

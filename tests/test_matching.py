@@ -73,3 +73,10 @@ def test_licenses_valid_at_once_equal_a_count_of_days(spark):
                     last += timedelta(1)
                 want.add((person, 0, a, b, day, last))
     assert {tuple(r) for r in people.simultaneous_state_licenses(records(spark, rows)).collect()} == want and len(want) > 20
+
+
+def test_entries_of_names_are_never_broadcast(spark):
+    records = spark.createDataFrame([("ADA LOVELACE", 1950), ("ADA LOVELACF", 1950)], "practitioner_full_name string, birth_year int")
+    found = names.misspelled_names(records)
+    assert found.count() == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
