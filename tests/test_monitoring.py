@@ -60,3 +60,9 @@ def test_shared_licenses_are_estimated_within_five_percent(spark):
     for pair, either, both in (((0, 1), 90_000, 30_000), ((0, 2), 60_000, 60_000), ((1, 2), 90_000, 30_000), ((2, 3), 60_000, 0)):
         assert got[pair] == (pytest.approx(either, abs=0.05 * either), pytest.approx(both, abs=0.05 * either))
     assert len(got) == 6
+
+
+def test_a_part_of_the_values_settles_columns_that_others_share(spark):
+    hashed = identifiers.hashed_columns(spark.range(4000).selectExpr("id % 2000 as a"), ("a",))
+    part, rest = (identifiers.count_values(hashed, [("a",)], c)[("a",)] for c in (F.col("name") % 16 == 0, F.col("name") % 16 != 0))
+    assert (part[0] + rest[0], part[1] + rest[1]) == (2000, 4000) and 40 < part[1] < 1000
