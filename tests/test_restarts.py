@@ -91,6 +91,18 @@ def test_raw_history_leaves_out_copies_listed_after_the_stream_started(spark, tm
     assert [tuple(r) for r in rows] == [(1, "washington", 1)]
 
 
+def test_a_backlog_is_read_in_batches_of_the_given_size(spark, tmp_path):
+    landing, schemas = str(tmp_path / "landing"), {f: feed_schema(f) for f in FEEDS}
+    for delivery in (1, 2, 3):
+        land(spark, landing, f"N{delivery}", delivery)
+    listed = manifest_of(spark, [(d, str(d), "2025-01-01", "2025-01-02") for d in (1, 2, 3)])
+    queries = ingest.start_raw_ingest(spark, landing, listed, str(tmp_path / "history"), str(tmp_path / "checkpoints"), schemas, max_files=3)
+    for query in queries:
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] == 0
+    assert ingest.raw_history(spark, str(tmp_path / "history"), "washington", listed).count() == 3
+
+
 def test_export_keeps_states_apart_and_as_written(spark, tmp_path):
     licenses = spark.createDataFrame([("a", "06"), ("b", "06"), ("c", ""), ("d", None)], "id string, license_state string")
     got = build.export_by_state(licenses, Warehouse(spark, str(tmp_path / "w"))).collect()
