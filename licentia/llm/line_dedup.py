@@ -13,8 +13,8 @@ slot share its count, which may put them later but never loses a match.
 
 Shingles are hashed in tasks with numpy, a whole batch of lines at a time;
 Spark's built-in functions take several times as long for it. All counting,
-joining and removing is left to Spark. Texts are read where they lie: shuffles
-carry hashes, positions, and the tokens of lines that have a possible partner.
+joining and removing is left to Spark. Texts are read where they lie, at every size:
+shuffles carry hashes, positions, and the tokens of lines that have a likely partner.
 A very common line is one row after the first aggregate, and its copies leave
 the similarity join before it starts.
 """
@@ -22,16 +22,19 @@ the similarity join before it starts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from licentia.sources.warehouse import checkpoint_dir
 
 _SLOTS = 1 << 18
 _HASH_BITS = 56  # of a token; the bits above hold its rarity class
+_KEY_BITS = 40  # of a prefix token, where lines that share one are brought together
+_WORDS = 1 << 20  # of 64 bits, in the table of lines that may have a match
 _BROADCAST_ROWS = 2_000_000
 _COMMON = 1000  # a line is common if it is more than one in so many; there are fewer common lines than that
 _BYTES_AT_ONCE = 1 << 20
@@ -111,20 +114,22 @@ def _ordered_tokens(column: pa.Array, words: int, classes: np.ndarray) -> Iterat
 
 
 def prefix_tokens(lines: DataFrame, similarity: float, shingle_words: int, classes: np.ndarray) -> DataFrame:
-    """(line, token, n, i): the tokens of each line that one of its matches must share."""
+    """(line, token): the tokens of each line that one of its matches must share, cut to the bits that tell them apart.
+
+    This is the largest table of the job. Two tokens that are cut to the same bits only cost a comparison.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for line, token, n, i in _ordered_tokens(batch.column(1), shingle_words, classes):
                 early = i <= n - np.ceil(similarity * n - 1e-9)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(line[early])), pa.array(token[early]),
-                     pa.array(n[early].astype(np.int32)), pa.array(i[early].astype(np.int32))], ["line", "token", "n", "i"])
+                    [batch.column(0).take(pa.array(line[early])), pa.array(token[early] & ((1 << _KEY_BITS) - 1))], ["line", "token"])
 
-    return lines.select("line", "text").mapInArrow(run, "line long, token long, n int, i int")
+    return lines.select("line", "text").mapInArrow(run, "line long, token long")
 
 
 def token_sets(lines: DataFrame, shingle_words: int, classes: np.ndarray) -> DataFrame:
-    """(line, first, marks, tokens): all tokens of each line, told apart by half their bits, which halves what a join moves.
+    """(line, place, marks, tokens): all tokens of each line, told apart by half their bits, which halves what a join moves.
 
     ``marks`` has 64 bits, and every token turns one of them over; so two lines
     differ in at least as many tokens as in marks.
@@ -138,10 +143,11 @@ def token_sets(lines: DataFrame, shingle_words: int, classes: np.ndarray) -> Dat
                 marks = np.bitwise_xor.reduceat(np.left_shift(1, token >> 32 & 63), starts)
                 of = pa.array(line[starts])
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(of), batch.column(1).take(of), pa.array(marks), sets],
-                                                 ["line", "first", "marks", "tokens"])
+                                                 ["line", "place", "marks", "tokens"])
 
-    kind = lines.schema["first"].dataType.simpleString()
-    return lines.select("line", "first", "text").mapInArrow(run, f"line long, first {kind}, marks long, tokens array<int>")
+    lines = lines.select("line", F.struct("doc", "pos").alias("place"), "text")
+    kind = lines.schema["place"].dataType.simpleString()
+    return lines.mapInArrow(run, f"line long, place {kind}, marks long, tokens array<int>")
 
 
 def _sized(table: DataFrame) -> DataFrame:
@@ -150,28 +156,70 @@ def _sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table
 
 
+def _perhaps_among(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """The lines that ``names`` lists and a few others, found where they lie.
+
+    Every name sets one bit of a table of fixed size, which is broadcast in words of 64 bits.
+    """
+    word, bit = F.expr(f"pmod(shiftright(line, 6), {_WORDS}L)"), F.expr("shiftleft(1L, cast(line & 63L as int))")
+    table = names.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return lines.join(F.broadcast(table), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
+def _blocks(tokens: DataFrame) -> DataFrame:
+    """(line, block): lines that share a prefix token share a block; tokens of the very same lines make one block."""
+    same = Window.partitionBy("token")
+    shared = tokens.withColumn("others", F.min("line").over(same) != F.max("line").over(same)).where("others")
+    members = F.bit_xor(F.xxhash64("line")).over(same)
+    return shared.select("line", "token").distinct().select("line", members.alias("block")).distinct()
+
+
 def near_lines(lines: DataFrame, firsts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """(line): the lines with a near copy among the lines before them."""
+    """(line): the lines with a near copy among the lines before them.
+
+    Lines of a block are compared by their marks first, so that only the tokens of likely matches are moved.
+    """
     total = firsts.agg(F.sum("copies")).first()[0] or 0
     common = firsts.where(F.col("copies") * _COMMON > total).select("line", F.col("first").alias("kept"))
     once = lines.join(F.broadcast(common), "line", "left").where(
-        F.col("kept").isNull() | (F.struct("doc", "pos") == F.col("kept"))).select("line", "text")
+        F.col("kept").isNull() | (F.struct("doc", "pos") == F.col("kept"))).drop("kept")
     classes = rarity_classes(lines, shingle_words)
-    same = Window.partitionBy("token")
-    shared = (prefix_tokens(once, similarity, shingle_words, classes)
-              .withColumn("others", F.min("line").over(same) != F.max("line").over(same))
-              .where("others").drop("others").checkpoint())
-
-    names = _sized(shared.select("line").distinct().join(firsts.select("line", "first"), "line"))
-    texts = lines.join(names, "line").where(F.struct("doc", "pos") == F.col("first"))
-    a = shared.join(token_sets(texts, shingle_words, classes).checkpoint(), "line")
-    b = a.select(*[F.col(c).alias(f"b_{c}") for c in a.columns])
+    blocks = _blocks(prefix_tokens(once, similarity, shingle_words, classes)).checkpoint()
+
+    names = blocks.select("line").distinct()
+    sets = token_sets(_perhaps_among(once, names), shingle_words, classes).checkpoint()
+    sketches = (sets.select("line", "place", "marks", F.size("tokens").alias("n")).join(names.join(firsts, "line"), "line")
+                .where(F.col("place") == F.col("first")).select("line", "first", "marks", "n"))
     needed = F.ceil(similarity / (1 + similarity) * (F.col("n") + F.col("b_n")) - 1e-9)
-    return a.join(b, (F.col("token") == F.col("b_token")) & (F.col("b_first") < F.col("first"))
-                  & (F.col("b_n") >= similarity * F.col("n")) & (F.col("n") >= similarity * F.col("b_n"))
-                  & (F.least(F.col("n") - F.col("i"), F.col("b_n") - F.col("b_i")) >= needed - F.least("i", "b_i"))
-                  & (F.bit_count(F.col("marks").bitwiseXOR(F.col("b_marks"))) <= F.col("n") + F.col("b_n") - 2 * needed)
-                  & (F.size(F.array_intersect("tokens", "b_tokens")) >= needed), "left_semi").select("line").distinct()
+    alike = ((F.col("block") == F.col("b_block"))
+             & (F.col("b_n") >= similarity * F.col("n")) & (F.col("n") >= similarity * F.col("b_n"))
+             & (F.bit_count(F.col("marks").bitwiseXOR(F.col("b_marks"))) <= F.col("n") + F.col("b_n") - 2 * needed))
+
+    def matched(a: DataFrame, condition: Column) -> DataFrame:
+        b = a.select(*[F.col(c).alias(f"b_{c}") for c in a.columns])
+        return a.join(b, alike & condition, "left_semi")
+
+    likely = matched(blocks.join(sketches, "line"), F.col("b_first") != F.col("first")).checkpoint()
+    full = likely.join(sets.select("line", F.col("place").alias("first"), "tokens"), ["line", "first"])
+    return matched(full, (F.col("b_first") < F.col("first")) & (F.size(F.array_intersect("tokens", "b_tokens")) >= needed)
+                   ).select("line").distinct()
+
+
+def _with_gone(docs: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with the places of the lines to remove, or NULL.
+
+    Texts are never shuffled: a list that is too long for one broadcast is cut by
+    document, and each part meets its own documents where they lie.
+    """
+    gone = gone.checkpoint()
+    parts = max(1, -(-gone.count() // _BROADCAST_ROWS))
+
+    def part(table: DataFrame, column: str, i: int) -> DataFrame:
+        return table.where(F.pmod(F.xxhash64(column), F.lit(parts)) == i) if parts > 1 else table
+
+    return reduce(DataFrame.union, [
+        part(docs, id_col, i).join(F.broadcast(part(gone, "_doc", i)), F.col(id_col).eqNullSafe(F.col("_doc")), "left")
+        for i in range(parts)])
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
@@ -188,14 +236,14 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
     """
     checkpoint_dir(docs.sparkSession)
     lines = _lines(docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")))
-    named = lines.select("doc", "pos", "line").checkpoint()
+    named = lines.select("doc", "pos", "line")
     firsts = named.groupBy("line").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count(F.lit(1)).alias("copies"))
     firsts = firsts.checkpoint()
     near = near_lines(lines, firsts, similarity, shingle_words).withColumn("near", F.lit(True))
     marks = _sized(firsts.join(near, "line", "left").where("copies > 1 or near").select("line", "first", "near"))
     gone = named.join(marks, "line").where(F.col("near").isNotNull() | (F.struct("doc", "pos") != F.col("first")))
-    gone = _sized(gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("pos").alias("_gone")))
+    gone = gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("pos").alias("_gone"))
     kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    return (docs.join(gone, F.col(id_col).eqNullSafe(F.col("_doc")), "left")
+    return (_with_gone(docs, gone, id_col)
             .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
             .withColumn("lines_removed", F.coalesce(F.array_size("_gone"), F.lit(0))).drop("_doc", "_gone"))

@@ -382,6 +382,16 @@ def test_lines_that_match_an_earlier_one_go(spark):
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
 
 
+def test_texts_stay_where_they_lie_when_many_documents_lose_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BROADCAST_ROWS", 2)
+    docs = spark.createDataFrame([(i, f"the same line\nline number {i}") for i in range(12)] + [(None, "the same line")],
+                                 "doc_id long, text string")
+    found = line_dedup.dedup_lines(docs)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found.collect()} == {
+        None: ("the same line", 0), **{i: (f"line number {i}", 1) for i in range(12)}}
+
+
 def test_held_out_fold_is_the_checksum_of_the_id(spark):
     got = spark.range(50).select("id", queries.held_out(F.col("id")).alias("h")).collect()
     assert [r["h"] for r in got] == [zlib.crc32(str(r["id"]).encode()) % 5 == 0 for r in got]
