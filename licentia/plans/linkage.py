@@ -41,15 +41,16 @@ def practitioner_record_linkage(licenses: DataFrame) -> DataFrame:
     """Each license with the smallest license id of its linked group and the group's size.
 
     The license ids and their keys are checkpointed once, so the license
-    mart is computed a single time for both the nodes and the edges.
+    mart is computed a single time for both the nodes and the edges. Links are
+    followed between 64-bit hashes of the ids, which take a quarter of the room in every round.
     """
     checkpoint_dir(licenses.sparkSession)
-    keyed = _keys_array(licenses).checkpoint()
-    edges = keyed.select(F.col("id").alias("node"), F.explode("keys").alias("key")).where(F.col("key").isNotNull())
-    components = connected_components(keyed.select(F.col("id").alias("node")), edges)
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return components.join(sizes, "component").select(
-        F.col("node").alias("id"), F.col("component").alias("person_id"), "group_size")
+    keyed = _keys_array(licenses.where(F.col("id").isNotNull())).withColumn("node", F.xxhash64("id")).checkpoint()
+    edges = keyed.select("node", F.explode("keys").alias("key")).where(F.col("key").isNotNull())
+    roots = connected_components(keyed.select("node"), edges)
+    members = keyed.select("node", "id").distinct().join(roots, "node").select("id", "component")
+    people = members.groupBy("component").agg(F.min("id").alias("person_id"), F.count(F.lit(1)).alias("group_size"))
+    return members.join(people, "component").select("id", "person_id", "group_size")
 
 
 def approx_distinct_practitioners_by_state(records: DataFrame, rsd: float = 0.005) -> DataFrame:
