@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from licentia.functions import license_status, parse_date, surrogate_key
-from licentia.operators.relational import keep_first, missing_from
+from licentia.operators.relational import missing_from, perhaps_among
 from licentia.plans.registry import (
     LICENSE_KEY,
+    first_records,
     license_columns,
-    survivor_order,
     with_license_key,
 )
 from licentia.plans.registry_sql import (
@@ -67,8 +67,7 @@ def merge_current(current: DataFrame | None, dated: DataFrame) -> DataFrame:
     the same layout, so the merge can be applied delivery by delivery.
     """
     candidates = dated if current is None else current.unionByName(dated)
-    order = [F.col("extract_date").desc()] + survivor_order()
-    return keep_first(candidates, [F.col(k) for k in LICENSE_KEY], order)
+    return first_records(candidates, [F.col(k) for k in LICENSE_KEY], (F.col("extract_date").desc(),))
 
 
 def current_licenses(current: DataFrame) -> DataFrame:
@@ -83,15 +82,19 @@ def newest_deliveries(manifest: DataFrame) -> DataFrame:
     return manifest.groupBy("feed").agg(newest.alias("delivery_id")).select("delivery_id")
 
 
-def without_deliveries(current: DataFrame, dated: DataFrame, withdrawn: DataFrame, latest: DataFrame) -> DataFrame:
+def without_deliveries(current: DataFrame, dated: DataFrame, withdrawn: DataFrame, taken: DataFrame) -> DataFrame:
     """The current records as if the ``withdrawn`` deliveries had never arrived.
 
-    Only licenses with a record in one of the ``latest`` of them are worked
-    out again, from the records that remain.
+    Only licenses with a record among ``taken``, the records of those
+    deliveries, are worked out again, from the records that remain. All
+    other licenses stay where they lie.
     """
-    touched = dated.join(latest, "delivery_id", "left_semi").select(*LICENSE_KEY).distinct()
-    remaining = missing_from(dated, withdrawn, ["delivery_id"]).join(touched, list(LICENSE_KEY), "left_semi")
-    return missing_from(current, touched, list(LICENSE_KEY)).unionByName(merge_current(None, remaining))
+    keys = list(LICENSE_KEY)
+    touched = taken.select(*keys).distinct()
+    remaining = perhaps_among(missing_from(dated, withdrawn, ["delivery_id"]), keys, touched).join(touched, keys, "left_semi")
+    kept = perhaps_among(current, keys, touched, among=False).unionByName(
+        missing_from(perhaps_among(current, keys, touched), touched, keys))
+    return kept.unionByName(merge_current(None, remaining))
 
 
 def license_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def served_to(manifest: DataFrame, landed: DataFrame) -> DataFrame:
 # -- status history ---------------------------------------------------------------
 def snapshots(dated: DataFrame) -> DataFrame:
     """The surviving record per logical key and extract date."""
-    surv = keep_first(dated, [F.col(k) for k in (*LICENSE_KEY, "extract_date")], survivor_order())
+    surv = first_records(dated, [F.col(k) for k in (*LICENSE_KEY, "extract_date")])
     return surv.select(*LICENSE_KEY, "extract_date", "state_source",
                        license_status("license_status_raw").alias("license_status"),
                        F.col("expiration_date_raw").alias("expiration_date"))
@@ -215,7 +218,7 @@ def expiration_text_order_mismatches(records: DataFrame) -> DataFrame:
     the join between them is between two key-sized relations.
     """
     keyed = with_license_key(records)
-    survivors = keep_first(keyed, [F.col(k) for k in LICENSE_KEY], survivor_order()).select(
+    survivors = first_records(keyed, [F.col(k) for k in LICENSE_KEY]).select(
         *LICENSE_KEY, *license_columns())
     latest = keyed.groupBy(*LICENSE_KEY).agg(F.max(parse_date("expiration_date_raw")).alias("latest_on"))
     joined = survivors.join(latest, list(LICENSE_KEY))
