@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licentia.functions import LICENSE_STATUSES, is_blank, practitioner_id
+from licentia.functions import LICENSE_STATUSES, is_blank, packed_key, practitioner_id, unpacked_key
 from licentia.operators.relational import count_rows, duplicate_keys, reconcile
 from licentia.plans.registry_sql import canon_sql, key_sql, registry_sql
 
@@ -60,8 +60,8 @@ def check_unique_ids(licenses: DataFrame, practitioners: DataFrame, people: Data
     """Identifier values that occur more than once, per relation."""
     checks = [("licenses", "id", licenses), ("practitioners", "id", practitioners),
               ("all_practitioners", "practitioner_id", people)]
-    parts = [unique(df, c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                  F.col(c).alias("value"), "row_count")
+    parts = [unique(df.select(packed_key(c).alias(c)), c).select(
+                 F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), unpacked_key(c).alias("value"), "row_count")
              for t, c, df in checks]
     return reduce(DataFrame.unionByName, parts)
 
@@ -79,7 +79,8 @@ def check_active_has_expiration(licenses: DataFrame) -> DataFrame:
 
 def check_state_license_id_unique(records: DataFrame) -> DataFrame:
     """Per-feed license keys carried by more than one license record."""
-    return duplicate_keys(records, ["state_license_id"])
+    packed = records.select(packed_key("state_license_id").alias("state_license_id"))
+    return duplicate_keys(packed, ["state_license_id"]).withColumn("state_license_id", unpacked_key("state_license_id"))
 
 
 def check_practitioner_ids_match(licenses: DataFrame, practitioners: DataFrame) -> DataFrame:
@@ -90,10 +91,11 @@ def check_practitioner_ids_match(licenses: DataFrame, practitioners: DataFrame)
     reported as they are.
     """
     recomputed = licenses.select(
-        practitioner_id("practitioner_full_name", "birth_year", "license_state").alias("practitioner_id"))
-    published = practitioners.select(F.col("id").alias("practitioner_id"))
+        packed_key(practitioner_id("practitioner_full_name", "birth_year", "license_state")).alias("practitioner_id"))
+    published = practitioners.select(packed_key("id").alias("practitioner_id"))
     return reconcile(recomputed, published, "practitioner_id",
-                     ("in_licenses_not_practitioners", "in_practitioners_not_licenses"))
+                     ("in_licenses_not_practitioners", "in_practitioners_not_licenses")
+                     ).withColumn("practitioner_id", unpacked_key("practitioner_id"))
 
 
 def run_data_tests(licenses: DataFrame, practitioners: DataFrame, records: DataFrame,
