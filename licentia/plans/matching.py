@@ -51,7 +51,7 @@ def license_profiles(records: DataFrame) -> DataFrame:
             "expires": parse_date(F.translate("expiration_date_raw", "/", "-")),
             "city": F.nullif(canon("address_city"), F.lit("")), "postal_code": F.nullif(F.substring("address_postal_code", 1, 5), F.lit("")),
             "code": state_code(F.trim("state"), otherwise=None), "type": F.nullif(canon("license_type_raw"), F.lit("")),
-            "identity": practitioner_id("practitioner_full_name", "birth_year", "state")}
+            "identity": F.unhex(practitioner_id("practitioner_full_name", "birth_year", "state"))}
     keys = [F.col("state_source").alias("source"), canon("state").alias("state"), canon("state_license_number").alias("number")]
     return records.select(*keys, *[e.alias(n) for n, e in said.items()]).groupBy(*LICENSE).agg(*[F.max(n).alias(n) for n in said])
 
@@ -70,24 +70,24 @@ def _alike(a: Column, b: Column) -> Column:
     return F.when(a.startswith(b) | b.startswith(a), F.greatest(F.lit(0.9), 1 - edits)).otherwise(1 - edits)
 
 
-def pair_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``pairs`` with held_out, exact (whether exact-match identity joins them) and the ``FEATURES``.
 
     A comparison is 0 where a side says nothing, 1 for equal and -1 for different values. Licenses
-    without a record are compared like licenses that say nothing.
+    without one of the ``profiles`` are compared like licenses that say nothing. Profiles are read
+    several times, so a caller with many of them stores them first.
     """
-    profiles = license_profiles(records)
-    # How much a shared name tells: the logarithm of how few licenses bear it.
-    total = profiles.agg(F.count(F.lit(1)).alias("licenses"))
-    for name in ("first", "last"):
-        share = profiles.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("bearers"))
-        rarity = share.crossJoin(F.broadcast(total)).select(name, F.log(F.col("licenses") / F.col("bearers")).alias(f"{name}_rarity"))
-        profiles = profiles.join(rarity, name, "left")
     joined = with_held_out(pairs)
     for side in SIDES:
         named = profiles.select(*[F.col(c).alias(f"{side[0]}_{c}") for c in profiles.columns])
         joined = joined.join(named, reduce(Column.__and__, [
             (F.col(f"{side}_source") if c == "source" else canon(f"{side}_{c}")) == F.col(f"{side[0]}_{c}") for c in LICENSE]), "left")
+    # How much a shared name tells: the logarithm of how few licenses bear it.
+    total = profiles.agg(F.count(F.lit(1)).alias("licenses"))
+    for name in ("first", "last"):
+        share = profiles.where(F.col(name).isNotNull()).groupBy(F.col(name).alias(f"l_{name}")).agg(F.count(F.lit(1)).alias("bearers"))
+        rarity = share.crossJoin(F.broadcast(total)).select(f"l_{name}", F.log(F.col("licenses") / F.col("bearers")).alias(f"{name}_rarity"))
+        joined = joined.join(rarity, f"l_{name}", "left")
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"l_{name}"), F.col(f"r_{name}")
@@ -101,8 +101,8 @@ def pair_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
     found |= {
         "middle_initial_equal": equal(F.substring(middle, 1, 1), F.substring(middle2, 1, 1)),
         "names_crossed": F.coalesce(((first == last2) & (last == first2)).cast("double"), F.lit(0.0)),
-        "first_rarity": F.when(first == first2, F.col("l_first_rarity")).otherwise(0.0),
-        "last_rarity": F.when(last == last2, F.col("l_last_rarity")).otherwise(0.0),
+        "first_rarity": F.when(first == first2, F.col("first_rarity")).otherwise(0.0),
+        "last_rarity": F.when(last == last2, F.col("last_rarity")).otherwise(0.0),
         "birth_years_apart": F.coalesce(F.abs(year - year2).cast("double"), F.lit(-1.0)),
         "same_number_in_state": F.coalesce(((F.col("l_digits") == F.col("r_digits")) & (F.col("l_code") == F.col("r_code"))).cast("double"), F.lit(0.0)),
         "missing": F.col("l_source").isNull().cast("double") + F.col("r_source").isNull().cast("double")}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from licentia import jobs
 from licentia.functions import packed_key, state_license_id, unpacked_key
 from licentia.operators.relational import perhaps_among, reconcile
 from licentia.plans import registry
@@ -40,3 +41,9 @@ def test_keys_are_reconciled_in_one_aggregate(spark, capsys):
     assert {tuple(r) for r in found.collect()} == {("a", "left only"), (None, "left only"), ("c", "right only")}
     found.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_match_model_works_out_profiles_once(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    jobs.learned_record_match_model(spark, source)
+    assert not jobs.registry_warehouse(spark, source).table("matching.profiles").isEmpty()
