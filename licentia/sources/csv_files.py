@@ -26,19 +26,22 @@ OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 FILE_COLUMN = "source_file"
 
 
-def open_file(path: str) -> io.BufferedReader:
-    """Open a file that Spark listed, on local or remote storage, inside a task."""
+def open_file(path: str, compression: str | None = None) -> io.BufferedReader:
+    """Open a file that Spark listed, on local or remote storage, inside a task; "detect" expands it by its ending."""
     files, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
-    return io.BufferedReader(files.open_input_stream(name, compression=None), 1 << 16)
+    return io.BufferedReader(files.open_input_stream(name, compression=compression), 1 << 16)
 
 
 def file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """(path, header): the column names of every file under a folder, or of one file. Empty files have none."""
+    """(path, header): the column names of every file under a folder, or of one file. Empty files have none.
+
+    Files may be compressed, as their ending (.gz, .bz2) tells.
+    """
     def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             headers = []
             for name in batch.column(0).to_pylist():
-                with io.TextIOWrapper(open_file(name), "utf-8-sig", newline="") as text:
+                with io.TextIOWrapper(open_file(name, "detect"), "utf-8-sig", newline="") as text:
                     headers.append(next(csv.reader(text), []))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(headers, pa.list_(pa.string()))], ["path", "header"])
 

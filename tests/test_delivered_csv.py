@@ -1,6 +1,7 @@
 """Delivered CSV files whose columns differ from file to file, up to the published marts."""
 
 import csv
+import gzip
 
 import pytest
 from feed_rows import make_feed
@@ -79,3 +80,12 @@ def test_one_folder_may_mix_column_orders(spark, tmp_path):
     (tmp_path / "c.csv").write_text("")
     got = feeds.read_feed_csv(spark, str(tmp_path)).select("license", "type").collect()
     assert {tuple(r) for r in got} == {("1", "RN"), ("2", "LPN"), (None, "")}
+
+
+def test_compressed_deliveries_are_read_like_others(spark, tmp_path):
+    path = tmp_path / "washington" / "delivery_id=7"
+    path.mkdir(parents=True)
+    with gzip.open(path / "file.csv.gz", "wt", encoding="utf-8", newline="") as out:
+        csv.writer(out).writerows([["FirstName", "CredentialNumber"], *[[name, i] for i, name in enumerate(NAMES)]])
+    got = feeds.read_delivered_feed(spark, str(tmp_path), "washington").orderBy("CredentialNumber").collect()
+    assert [(r.FirstName, r.delivery_id) for r in got] == [(name, 7) for name in NAMES]
