@@ -21,11 +21,12 @@ import re
 import string
 import unicodedata
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ _HASHED = 256
 _DIMENSIONS, _BITS = 3, 16
 _PROJECTION = np.random.default_rng(11).normal(0, 1, (_HASHED, _DIMENSIONS))
 _SLOT_OF = np.random.default_rng(13).integers(0, _HASHED, 1 << 16)  # of a token id's low bits
-_TEXTS_AT_ONCE = 256
-_BYTES_KEPT, _ENTRY_BYTES = 64 << 20, 250  # of known words, and of one beside its text and ids
-_WESTERN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([%s]*)" % re.escape(string.punctuation))  # most words: letters, then marks
+_BYTES_AT_ONCE = 8 << 20  # of texts: the more, the fewer lookups
+_BYTES_KEPT = 32 << 20  # of known words
+_WESTERN = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[%s]*)$" % re.escape(string.punctuation)  # most words
 _MARKS = re.compile("[\u0300-\u036f]")  # all that can join a letter A-Z in front of them
 
 
@@ -84,79 +85,88 @@ def _only_letters(word: str) -> bool:
     return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", unicodedata.normalize("NFC", word).lower()).isalpha())
 
 
+def _letters_and_marks(word: str) -> tuple[str | None, str]:
+    """A word's letters and the marks behind them, or the whole word where it has more than that."""
+    letters = word.rstrip(string.punctuation)
+    return (letters, word[len(letters):]) if _only_letters(letters) else (None, word)
+
+
 def _lower_ascii(text: str) -> str:
     """Lower-case A-Z, which the tokenizer does too, unless a mark may have to join a capital first."""
     return text if _MARKS.search(text) else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
+class _Known:
+    """Ids of words met before, as two columns: that takes a fraction of a dictionary's memory."""
+
+    def __init__(self, learn: Callable[[list[str]], pa.Array]):
+        self.learn = learn
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, NULL for NULL. When the columns are too long, all other words are forgotten."""
+        words = words.dictionary_encode()
+        names = words.dictionary
+        new = names.filter(pc.invert(pc.is_in(names, self.words)))
+        if len(new):
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, self.learn(new.to_pylist())])
+        found = self.ids.take(pc.index_in(names, self.words))
+        if self.words.nbytes + self.ids.nbytes > _BYTES_KEPT:
+            self.words, self.ids = names, found
+        return found.take(words.indices)
+
+
 class _WordTokens:
     """Token ids of whole texts, by way of their words.
 
     The tokenizer never joins characters across a blank, nor letters with a
     mark behind them, and ignores the case of A-Z; so a text's ids are those of
     its words in a row, and "Word," has the ids of "word" and ",". Words recur,
-    and a lookup is far cheaper than the merges. When the table of known words
-    takes too much memory, those not met since the last time are forgotten.
+    and a lookup is far cheaper than the merges. Splitting, looking up and
+    joining work on columns, for many texts at a time.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}  # words known earlier, taken over when they are met again
+        self.letters, self.others = _Known(self._letters), _Known(self._one_by_one)
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.bytes = 0  # that the known words take, roughly
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        texts = [_lower_ascii(text).replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*texts).difference(self.known)
-        if self.bytes > _BYTES_KEPT // 2:
-            self.before, self.known, self.bytes = self.known, {}, 0
-            words = set().union(*texts)
-        again = words.intersection(self.before)
-        self._keep((word, self.before[word]) for word in again)
-        self._learn(words - again)
-        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
-
-    def _keep(self, found: Iterable[tuple[str, bytes]]) -> None:
-        size = len(self.known)
-        for word, ids in found:
-            self.known[word] = ids
-            self.bytes += len(word) + len(ids)
-        self.bytes += _ENTRY_BYTES * (len(self.known) - size)
-
-    def _learn(self, words: set[str]) -> None:
-        simple, marked, rest = set(), [], []
-        for word in words:
-            western = _WESTERN.fullmatch(word)
-            plain, mark = western.groups() if western else (bare := word.rstrip(string.punctuation), word[len(bare):])
-            if not western and not _only_letters(plain):
-                rest.append(word)
-            elif mark:
-                marked.append((word, plain, mark))
-                if plain not in self.known:
-                    simple.add(plain)
-            else:
-                simple.add(word)
-        self._keep(self._letters(list(simple)))
-        marks = list({mark for _, _, mark in marked}.difference(self.known))
-        self._keep(self._one_by_one(marks + rest))
-        self._keep((word, self.known[plain] + self.known[mark]) for word, plain, mark in marked)
-
-    def _letters(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        texts = pa.array([_lower_ascii(text).replace("\n", " ") for text in texts], pa.large_string())
+        words = pc.split_pattern(texts, " ")
+        found = words.flatten().dictionary_encode()
+        ids = self._ids(found.dictionary).take(found.indices)
+        at = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        raw = memoryview(ids.buffers()[2] or b"")
+        return [bytes(raw[a:b]) for a, b in zip(at, at[1:])]
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word: those of its letters, and those of the marks behind them or of a word with marks elsewhere."""
+        parts = pc.extract_regex(words, _WESTERN)
+        letters, others = pc.struct_field(parts, "letters"), pc.struct_field(parts, "marks")
+        rest = parts.is_null()
+        split = [_letters_and_marks(word) for word in words.filter(rest).to_pylist()]
+        letters = pc.replace_with_mask(letters, rest, pa.array([a for a, _ in split], pa.large_string()))
+        others = pc.replace_with_mask(others, rest, pa.array([b for _, b in split], pa.large_string()))
+        return pc.binary_join_element_wise(self.letters.ids_of(letters), self.others.ids_of(others),
+                                           pa.scalar(b"", pa.large_binary()), null_handling="skip")
+
+    def _letters(self, words: list[str]) -> pa.Array:
         """Ids of words of letters, in one call: each is one word to the tokenizer, so its ids stop where a word closes."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+        ends = 4 * np.flatnonzero(self.closing[ids]) + 4
         if len(ends) != len(words):  # lower-casing has broken a letter up
             return self._one_by_one(words)
-        raw = ids.tobytes()
-        return zip(words, (raw[a:b] for a, b in zip([0, *ends], ends)))
+        at = np.append(0, ends).astype(np.int64)
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(at), pa.py_buffer(ids)])
 
-    def _one_by_one(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+    def _one_by_one(self, words: list[str]) -> pa.Array:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return zip(words, (np.array(f.ids, "<u4").tobytes() for f in found))
+        return pa.array([np.array(f.ids, "<u4").tobytes() for f in found], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -172,8 +182,10 @@ def tokenised(docs: DataFrame, tokenizer: str | None, end_id: int, id_col: str,
         end, squeeze = np.array([end_id], "<u4").tobytes(), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             counts, lengths, packed = np.zeros((batch.num_rows, _HASHED)), [], []
-            for i in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                texts = [t or "" for t in batch.column(1).slice(i, _TEXTS_AT_ONCE).to_pylist()]
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+            starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE, prepend=-1)).tolist()
+            for i, stop in zip(starts, [*starts[1:], batch.num_rows]):
+                texts = [t or "" for t in batch.column(1).slice(i, stop - i).to_pylist()]
                 for k, raw in enumerate(words.encode(texts), i):
                     raw += end
                     counts[k] = hashed_counts(np.frombuffer(raw, "<u4"))

@@ -25,3 +25,14 @@ def test_ids_are_the_tokenizers_own(monkeypatch):
     assert words.encode(texts) == want
     monkeypatch.setattr(packing, "_BYTES_KEPT", 10_000)  # the tables are emptied again and again
     assert [t for i in range(0, 900, 30) for t in words.encode(texts[i:i + 30])] == want[:900]
+
+
+def test_many_words_stay_known():
+    words = packing._WordTokens(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json")
+    letters = np.random.default_rng(3).integers(97, 123, (450_000, 7), np.uint8)
+    texts = [row.tobytes().decode() for row in np.insert(letters, 7, 32, 1).reshape(-1, 150_000 * 8)]
+    first = words.encode(texts[:1])
+    for text in texts[1:]:
+        words.encode([text])
+    words.tokenizer = None  # so no word can be looked at again
+    assert words.encode(texts[:1]) == first
